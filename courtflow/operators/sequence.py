@@ -78,3 +78,81 @@ def row_ordinals(df: DataFrame, key: str | list[str], order_cols: list[str], nam
     out = running_sums(df, key, order_cols[0], {name: F.lit(1)}, inclusive=True,
                        chunk_size=chunk_size, tiebreak=order_cols[1:])
     return out.withColumn(name, (F.col(name) - 1).cast("long"))
+
+
+def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """0-based position of every row in the total order ``order`` (must be a total order).
+
+    A distributed zip-with-index: a range-partitioned sort, a per-partition
+    counter (Arrow batches, in partition order), one count per partition and
+    a running sum over those counts (one tiny row per partition, broadcast).
+    No window without a partition key, so no single task sees all rows.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(df.schema.fields) + [
+        T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
+
+    def index_partition(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        seen = 0
+        for batch in batches:
+            n = len(batch)
+            batch["_part"] = part
+            batch["_local"] = range(seen, seen + n)
+            seen += n
+            yield batch
+
+    indexed = df.orderBy(*order).mapInPandas(index_partition, schema)
+    counts = indexed.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_part", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    return (indexed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_offset"))
+
+
+def top_n_per_key(df: DataFrame, key: str, order_col: str, tiebreak: list[str], n: int,
+                  name: str = "_top_rank", chunk_size: int = 4096) -> DataFrame:
+    """Rows among the ``n`` largest (order_col, *tiebreak) of each key, with their 1-based rank.
+
+    Chunks of ``order_col`` are counted first; only chunks with fewer than
+    ``n`` rows after them can hold a top row, so the final per-key ranking
+    sees at most one chunk plus ``n`` rows per key.
+    """
+    chunk = "_chunk"
+    base = df.withColumn(chunk, chunk_of(order_col, chunk_size))
+    per_chunk = base.groupBy(key, chunk).agg(F.count("*").alias("_cnt"))
+    after = per_chunk.select(key, chunk, F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy(key).orderBy(F.col(chunk).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_after"))
+    cand = base.join(after.where(F.col("_after") < n).select(key, chunk), [key, chunk])
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc(), *[F.col(c).desc() for c in tiebreak])
+    return (cand.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n).drop(chunk))
+
+
+def trailing_mean(df: DataFrame, key: str, ordinal: str, values: dict[str, str], width: int,
+                  chunk_size: int = 4096) -> DataFrame:
+    """Mean of each value over the row and up to ``width - 1`` rows before it in ``ordinal``.
+
+    ``ordinal`` must number the rows of a key 0, 1, 2, ...  Rows are cut into
+    chunks of ``chunk_size`` ordinals; the last ``width - 1`` rows of each
+    chunk are copied into the next chunk as context, so each window frame is
+    computed inside one bounded chunk.
+    """
+    halo = width - 1
+    own = df.withColumn("_chunk", F.floor(F.col(ordinal) / chunk_size)).withColumn("_ctx", F.lit(False))
+    ctx = (own.where(F.pmod(F.col(ordinal), F.lit(chunk_size)) >= chunk_size - halo)
+           .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_ctx", F.lit(True)))
+    both = own.unionByName(ctx)
+    w = Window.partitionBy(key, "_chunk").orderBy(ordinal).rowsBetween(-halo, Window.currentRow)
+    out = both.select("*", *[F.avg(src).over(w).alias(dst) for dst, src in values.items()])
+    return out.where(~F.col("_ctx")).drop("_chunk", "_ctx")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast only after checking the row count; otherwise let the planner choose."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -46,11 +46,12 @@ def folded_matches(raw: DataFrame, true_rule: bool = False) -> DataFrame:
             .withColumn("n_points", F.size("_pts")))
 
 
-def point_rows(folded: DataFrame) -> DataFrame:
-    """The point table (state before each point plus its outcome)."""
-    keep = ["match_id", "occurrence", "tournament", "date", "player_1", "player_2"]
+def point_rows(folded: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The point table (state before each point plus its outcome), plus ``extra`` match columns."""
+    extra = list(extra or [])
+    keep = ["match_id", "occurrence", "tournament", "date", "player_1", "player_2", *extra]
     pts = point_ops.explode_points(folded, keep).transform(point_ops.with_point_features)
-    return pts.select(*POINT_COLUMNS)
+    return pts.select(*POINT_COLUMNS, *extra)
 
 
 def training_rows(points: DataFrame) -> DataFrame:

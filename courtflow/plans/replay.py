@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from courtflow.operators import feed as feed_ops
 from courtflow.operators import odds as odds_ops
-from courtflow.operators.sequence import row_ordinals, running_sums
 from courtflow.operators.serve import with_serve_rates
 from courtflow.schemas import ODDS
-from courtflow.session import new_work_dir
+from courtflow.session import cut_lineage, new_work_dir
 from courtflow.sources import snapshots, tables
 
 ODDS_COLUMNS = [f.name for f in ODDS.fields]
@@ -137,31 +136,23 @@ def match_odds_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def set_outcomes(events: DataFrame) -> DataFrame:
     """Who won the set each point belongs to, where the feed shows it.
 
-    Points are grouped into runs of equal (sets_p1, sets_p2) in point order.
-    A run is followed by the next one: if only sets_p1 rose by one, player 1
-    won that set (1.0); if only sets_p2 rose by one, player 2 did (0.0).  The
-    last run of a match, or a run followed by a score reset, has no known
-    outcome (null).
+    A point's set is identified by its (sets_p1, sets_p2) before the point.
+    If the match also shows (sets_p1 + 1, sets_p2), player 1 won that set
+    (1.0); if it shows (sets_p1, sets_p2 + 1), player 2 did (0.0); if it
+    shows neither (the last set) or both (an inconsistent feed), the outcome
+    is unknown (null).  The set states of a match are few, so the per-match
+    collection is bounded.
     """
-    ordered = row_ordinals(events.select("match_id", "point_index", "sets_p1", "sets_p2"),
-                           "match_id", ["point_index"], "_ord")
-    prev = ordered.select("match_id", (F.col("_ord") + 1).alias("_ord"),
-                          F.col("sets_p1").alias("_ps1"), F.col("sets_p2").alias("_ps2"))
-    flagged = ordered.join(prev, ["match_id", "_ord"], "left").withColumn(
-        "_new_run", F.when(F.col("_ps1").isNull() | (F.col("_ps1") != F.col("sets_p1"))
-                           | (F.col("_ps2") != F.col("sets_p2")), 1).otherwise(0))
-    runs = running_sums(flagged, "match_id", "point_index", {"_run": F.col("_new_run")})
-    heads = runs.where(F.col("_new_run") == 1).select(
-        "match_id", "_run", F.col("sets_p1").alias("_s1"), F.col("sets_p2").alias("_s2"))
-    nxt = heads.select("match_id", (F.col("_run") - 1).alias("_run"),
-                       F.col("_s1").alias("_n1"), F.col("_s2").alias("_n2"))
-    outcome = (heads.join(nxt, ["match_id", "_run"], "left").select(
-        "match_id", "_run",
-        F.when((F.col("_n1") == F.col("_s1") + 1) & (F.col("_n2") == F.col("_s2")), F.lit(1.0))
-        .when((F.col("_n2") == F.col("_s2") + 1) & (F.col("_n1") == F.col("_s1")), F.lit(0.0))
-        .alias("set_won_p1")))
-    return runs.join(outcome, ["match_id", "_run"]).select(
-        "match_id", "point_index", F.col("_run").alias("set_run"), "set_won_p1")
+    states = events.groupBy("match_id").agg(
+        F.collect_set(F.struct("sets_p1", "sets_p2")).alias("_states"))
+    joined = events.select("match_id", "point_index", "sets_p1", "sets_p2").join(states, "match_id")
+    p1_next = F.array_contains("_states", F.struct((F.col("sets_p1") + 1).alias("sets_p1"),
+                                                   F.col("sets_p2").alias("sets_p2")))
+    p2_next = F.array_contains("_states", F.struct(F.col("sets_p1").alias("sets_p1"),
+                                                   (F.col("sets_p2") + 1).alias("sets_p2")))
+    won = F.when(p1_next & ~p2_next, F.lit(1.0)).when(p2_next & ~p1_next, F.lit(0.0))
+    return joined.select("match_id", "point_index",
+                         F.concat_ws("-", "sets_p1", "sets_p2").alias("set_run"), won.alias("set_won_p1"))
 
 
 def archive_odds_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,25 +161,19 @@ def archive_odds_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every point whose set has a known winner (see ``set_outcomes``) is scored:
     Brier score and log loss of p1_set_win against the set result, and the
     share of points where the favourite (p1_set_win > 0.5) won.  One row per
-    match plus an overall row with a null match_id.
+    match plus an overall row with a null match_id (a rollup).  The prices are
+    checkpointed first so the joins and the rollup plan on a short lineage.
     """
-    feed = tables.point_feed(spark, tables_dir)
-    ev = point_events(feed)
-    priced = price_events(ev).select("match_id", "point_index", "p1_set_win")
+    ev = point_events(tables.point_feed(spark, tables_dir))
+    priced = cut_lineage(price_events(ev).select("match_id", "point_index", "p1_set_win"))
     scored = (priced.join(set_outcomes(ev), ["match_id", "point_index"])
               .where(F.col("set_won_p1").isNotNull() & F.col("p1_set_win").isNotNull()))
     q = F.least(F.greatest(F.col("p1_set_win"), F.lit(1e-15)), F.lit(1 - 1e-15))
     y = F.col("set_won_p1")
-    metrics = [
+    return scored.rollup("match_id").agg(
         F.count("*").cast("long").alias("points"),
-        F.count_distinct("set_run").cast("long").alias("sets"),
+        F.count_distinct("match_id", "set_run").cast("long").alias("sets"),
         F.avg((F.col("p1_set_win") - y) * (F.col("p1_set_win") - y)).alias("brier"),
         F.avg(-(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))).alias("log_loss"),
         F.avg(((F.col("p1_set_win") > 0.5).cast("double") == y).cast("double")).alias("favourite_won"),
-    ]
-    per_match = scored.groupBy("match_id").agg(*metrics)
-    overall = scored.agg(
-        F.count("*").cast("long").alias("points"),
-        F.count_distinct("match_id", "set_run").cast("long").alias("sets"),
-        *metrics[2:]).select(F.lit(None).cast("string").alias("match_id"), "*")
-    return per_match.unionByName(overall)
+    )

@@ -76,3 +76,13 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+
+    Used where a long expression-heavy plan would otherwise be optimised again
+    under every join or aggregate stacked on top of it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
