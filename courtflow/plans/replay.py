@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import feed as feed_ops
 from courtflow.operators import odds as odds_ops
 from courtflow.operators.serve import with_serve_rates
-from courtflow.schemas import ODDS
+from courtflow.schemas import ODDS, POINT_FEED
 from courtflow.session import cut_lineage, new_work_dir
 from courtflow.sources import snapshots, tables
 
@@ -24,8 +24,13 @@ EVENT_COLUMNS = ["match_id", "point_index", "player_1", "player_2", "server", "s
 
 
 def point_events(feed: DataFrame) -> DataFrame:
-    """One event per (match_id, point_index): exact copies once, first arrival on conflicts."""
-    return feed_ops.first_arrivals(feed).select(*EVENT_COLUMNS)
+    """One event per (match_id, point_index): exact copies once, first arrival on conflicts.
+
+    Columns are cast to the feed's declared types (a no-op on the table
+    itself), so events built elsewhere with wider integers price the same.
+    """
+    types = {f.name: f.dataType for f in POINT_FEED.fields}
+    return feed_ops.first_arrivals(feed).select(*[F.col(c).cast(types[c]).alias(c) for c in EVENT_COLUMNS])
 
 
 def price_events(events: DataFrame, lagged: bool = False, scores: DataFrame | None = None) -> DataFrame:
