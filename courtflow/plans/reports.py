@@ -52,8 +52,12 @@ def reset_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _match_summary(rows: DataFrame) -> DataFrame:
-    """n_points, first-point players and maximum set counts per match."""
-    first = F.min(F.struct("point_index", "player_1", "player_2")).alias("_first")
+    """n_points, first-point players and maximum set counts per match.
+
+    The players come from the first point; when several deliveries share it,
+    from the earliest arrival (the one feed deduplication keeps).
+    """
+    first = F.min(F.struct("point_index", "arrived_at", "server_wins", "player_1", "player_2")).alias("_first")
     return rows.groupBy("match_id").agg(
         F.count("*").cast("long").alias("n_points"), first,
         F.max("sets_p1").alias("sets_p1"), F.max("sets_p2").alias("sets_p2"),
