@@ -8,7 +8,7 @@ WITH events AS (SELECT DISTINCT * FROM point_feed),
                            FROM events)
                      WHERE rn = 1),
      per_match AS (SELECT match_id, count(*) AS n_points FROM events GROUP BY match_id)
-SELECT CAST(row_number() OVER (ORDER BY n_points DESC, match_id) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY n_points DESC, p.match_id) AS INTEGER) AS rank,
        p.match_id, n_points, player_1, player_2
 FROM per_match p JOIN first_point f ON p.match_id = f.match_id
 ORDER BY rank
