@@ -51,6 +51,18 @@ def price_events(events: DataFrame, lagged: bool = False, scores: DataFrame | No
     return priced
 
 
+def stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated point events, written once under the work folder and read back.
+
+    Serve rates use the events in several branches (running counts, chunk
+    carries, per-side lookups).  Reading a compact Parquet copy beats
+    repeating the feed scan and its deduplicating shuffle in each branch, and
+    it cuts the lineage a lost executor would otherwise recompute.
+    """
+    path = new_work_dir(spark, "point_events")
+    return snapshots.write_and_read(spark, point_events(tables.point_feed(spark, tables_dir)), path)
+
+
 def backtest(spark: SparkSession, feed: DataFrame, lagged: bool = False) -> DataFrame:
     return price_events(point_events(feed), lagged=lagged).select(*ODDS_COLUMNS)
 
@@ -61,14 +73,15 @@ def odds_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     The history is stored sorted by (match_id, point_index) inside each file
     and the job continues from the stored copy.
     """
-    history = backtest(spark, tables.point_feed(spark, tables_dir))
     path = new_work_dir(spark, "odds_history")
-    return snapshots.write_and_read(spark, history, path, sort_by=["match_id", "point_index"])
+    history = price_events(stored_events(spark, tables_dir)).select(*ODDS_COLUMNS)
+    return snapshots.write_and_read(spark, history, f"{path}/history",
+                                    sort_by=["match_id", "point_index"])
 
 
 def odds_backtest_lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Honest backtest: prices use serve rates from before each point."""
-    return backtest(spark, tables.point_feed(spark, tables_dir), lagged=True)
+    return price_events(stored_events(spark, tables_dir), lagged=True).select(*ODDS_COLUMNS)
 
 
 def default_replay_match(feed: DataFrame) -> str:
@@ -97,12 +110,12 @@ def match_replay(spark: SparkSession, tables_dir: str, match_id: str | None = No
 
 
 def serve_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     return with_serve_rates(ev).select("match_id", "point_index", "p1_serve_rate", "p2_serve_rate")
 
 
 def serve_ema_lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     return (with_serve_rates(ev, lagged=True)
             .select("match_id", "point_index", "p1_serve_rate", "p2_serve_rate"))
 
@@ -114,24 +127,24 @@ def point_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def game_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     return (price_events(ev).select("match_id", "point_index", "game_server", "h1", "h2"))
 
 
 def set_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     return price_events(ev).select("match_id", "point_index", "p1_set_win", "p2_set_win")
 
 
 def match_odds(spark: SparkSession, tables_dir: str, target: int = 2) -> DataFrame:
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     return (price_events(ev).transform(lambda d: odds_ops.with_match_odds(d, target))
             .select("match_id", "point_index", "p1_match_win"))
 
 
 def match_odds_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point, set and match chances of both players per point, for charting."""
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     priced = price_events(ev).transform(lambda d: odds_ops.with_match_odds(d, 2))
     return priced.select("match_id", "point_index", "p1_win_prob", "p2_win_prob",
                          "p1_set_win", "p2_set_win", "p1_match_win",
@@ -169,7 +182,7 @@ def archive_odds_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     match plus an overall row with a null match_id (a rollup).  The prices are
     checkpointed first so the joins and the rollup plan on a short lineage.
     """
-    ev = point_events(tables.point_feed(spark, tables_dir))
+    ev = stored_events(spark, tables_dir)
     priced = cut_lineage(price_events(ev).select("match_id", "point_index", "p1_set_win"))
     scored = (priced.join(set_outcomes(ev), ["match_id", "point_index"])
               .where(F.col("set_won_p1").isNotNull() & F.col("p1_set_win").isNotNull()))
