@@ -37,9 +37,21 @@ def keyed_matches(raw: DataFrame) -> DataFrame:
     return raw.transform(match_ops.clean_matches).transform(match_ops.with_match_key)
 
 
+def spread_for_fold(keyed: DataFrame, raw_partitions: int) -> DataFrame:
+    """Spread match rows over the cluster before the CPU-heavy score fold.
+
+    A match row expands into hundreds of points, so a small input file (one
+    partition) would fold every match in one task.  When the input has fewer
+    partitions than four per core, rows are dealt round-robin to that many;
+    a large input is already split and is left as it is (no shuffle).
+    """
+    target = 4 * keyed.sparkSession.sparkContext.defaultParallelism
+    return keyed.repartition(target) if raw_partitions < target else keyed
+
+
 def folded_matches(raw: DataFrame, true_rule: bool = False) -> DataFrame:
     """Keyed matches with rebuilt points/sets, declared sets and validation status."""
-    return (keyed_matches(raw)
+    return (spread_for_fold(keyed_matches(raw), raw.rdd.getNumPartitions())
             .transform(lambda d: point_ops.with_score_fold(d, true_rule=true_rule))
             .transform(validation.with_declared_sets)
             .transform(validation.with_reconcile_status)
