@@ -82,3 +82,23 @@ def approx_distinct_players(spark: SparkSession, tables_dir: str, rsd: float = 0
     return names.rollup("tour").agg(
         F.approx_count_distinct("x.name", rsd).cast("long").alias("players"),
         F.count_if(F.col("x.first")).cast("long").alias("matches")).select("tour", "players", "matches")
+
+
+def player_hold_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service games held and broken per player over the whole archive.
+
+    A game's outcome is the winner of its last recorded point; tiebreak
+    games (service alternates inside them) are left out.  Points collapse to
+    one row per game first -- bounded groups of a few dozen points -- and
+    games then aggregate per server, partially before the shuffle.
+    """
+    pts = _with_roles(_points(spark, tables_dir)).where(F.col("in_tiebreak") == 0)
+    last = F.max_by(F.struct("server_name", "serving_player", "point_winner"), "point_no")
+    games = pts.groupBy("match_id", "occurrence", "set_num", "game_num").agg(last.alias("g"))
+    held = (F.col("g.point_winner") == F.col("g.serving_player")).cast("int")
+    return (games.groupBy(F.col("g.server_name").alias("player"))
+            .agg(F.count("*").cast("long").alias("service_games"),
+                 F.sum(held).cast("long").alias("held"))
+            .select("player", "service_games", "held",
+                    (F.col("service_games") - F.col("held")).alias("broken"),
+                    (F.col("held") / F.col("service_games")).alias("hold_rate")))

@@ -69,3 +69,24 @@ def test_group_subsample_nests_tuning_inside_training(spark, tables_dir):
     assert in_train == math.floor(0.5 * m)
     assert int(got.in_tune_sample.sum()) == max(1, math.floor(0.2 * in_train))
     assert not (got.in_tune_sample & ~got.in_train_sample).any()
+
+
+def test_player_hold_rates_match_sequential_games(spark, tables_dir):
+    raw = tables.match_rows(spark, tables_dir).toPandas()
+    want = defaultdict(Counter)
+    for m in brute.clean_and_key(raw).itertuples(index=False):
+        points, _ = brute.parse_sequence(m.pbp_sequence)
+        last = {}
+        for p in points:
+            if not p["in_tiebreak"]:
+                last[(p["set_num"], p["game_num"])] = p
+        for p in last.values():
+            name = m.player_1 if p["serving_player"] == 1 else m.player_2
+            want[name].update(service_games=1, held=int(p["point_winner"] == p["serving_player"]))
+    got = {r["player"]: r.asDict() for r in archive.player_hold_rates(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    for name, c in want.items():
+        row = got[name]
+        assert (row["service_games"], row["held"]) == (c["service_games"], c["held"]), name
+        assert row["broken"] == c["service_games"] - c["held"]
+        assert row["hold_rate"] == pytest.approx(c["held"] / c["service_games"])
