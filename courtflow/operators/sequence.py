@@ -115,6 +115,47 @@ def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame
             .drop("_part", "_local", "_offset"))
 
 
+def global_running_sum(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the earlier rows of the same ``group`` in ``order`` (current row excluded).
+
+    Like ``global_positions``: a range-partitioned sort on (group, order), a
+    running sum inside each partition (Arrow batches, in partition order),
+    one total per (partition, group), and a running sum of those totals per
+    group added back.  A group with most of the rows is spread over many
+    partitions instead of landing in one window task.  ``value`` is an
+    integer column, so the sums are exact.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(df.schema.fields) + [
+        T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
+
+    def sum_partition(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        carry: dict = {}
+        for batch in batches:
+            v = batch[value].fillna(0).astype("int64")
+            keys = batch[group]
+            before = v.groupby(keys, sort=False).cumsum() - v
+            base = keys.map(lambda k: carry.get(k, 0)).astype("int64")
+            batch["_part"] = part
+            batch["_local"] = before + base
+            for k, t in v.groupby(keys, sort=False).sum().items():
+                carry[k] = carry.get(k, 0) + int(t)
+            yield batch
+
+    summed = df.orderBy(group, order).mapInPandas(sum_partition, schema)
+    totals = summed.groupBy("_part", group).agg(F.sum(value).alias("_t"))
+    offsets = totals.select("_part", group, F.coalesce(
+        F.sum("_t").over(Window.partitionBy(group).orderBy("_part")
+                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (summed.join(broadcast_if_small(offsets), ["_part", group])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_offset"))
+
+
 def top_n_per_key(df: DataFrame, key: str, order_col: str, tiebreak: list[str], n: int,
                   name: str = "_top_rank", chunk_size: int = 4096) -> DataFrame:
     """Rows among the ``n`` largest (order_col, *tiebreak) of each key, with their 1-based rank.
