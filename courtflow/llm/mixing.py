@@ -115,9 +115,12 @@ def mix(docs: DataFrame, most: int = 3) -> DataFrame:
     return large.select(columns).unionByName(small.select(columns)).unionByName(empty.select(columns))
 
 
+def sized(docs: DataFrame) -> DataFrame:
+    """doc_id, source and size (words) of documents, stored because ``mix`` reads them several times."""
+    return cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")))
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that the mix takes of every document, with its source's size and target."""
-    docs = cut_lineage(spark.read.parquet(f"{tables_dir}/documents.parquet")
-                       .select("doc_id", "source", word_count("text").alias("size")))
-    return mix(docs).select("doc_id", "size", "source_size", "target",
+    return mix(sized(spark.read.parquet(f"{tables_dir}/documents.parquet"))).select("doc_id", "size", "source_size", "target",
                             (F.col("copies") * F.col("size")).cast("long").alias("taken"))
