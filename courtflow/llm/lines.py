@@ -7,8 +7,9 @@ lines that meet there are looked at.  Length and position filters, and a 64-bit
 sketch of each set, then rule out nearly all of these.  For the sets that are
 left, the words are fetched and the Jaccard similarity is computed exactly.
 
-Every join asks only whether a partner exists, so a line with many variants
-gives one row for each variant, never one for each pair.
+A line with many variants must not give a row for each pair of them.  So a set
+is first compared with the earliest one that shares a word of its prefix, which
+settles nearly all variants.  Only the others are compared with every set left.
 """
 
 from __future__ import annotations
@@ -49,8 +50,12 @@ def prefix_size(size: Column, percent: int) -> Column:
     return size - F.floor((size * percent + 99) / 100).cast("int") + 1
 
 
-def may_match(a: DataFrame, b: DataFrame, percent: int) -> Column:
-    """Length, position and sketch filters for two sets that share a word at positions ``a.pos`` and ``b.pos``."""
+def side(name: str) -> dict[str, Column]:
+    return {c: F.col(f"{name}.{c}") for c in ("size", "pos", "sketch")}
+
+
+def may_match(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
+    """Length, position and sketch filters for two sets that share a word at the positions ``pos``."""
     both = a["size"] + b["size"]
     overlap = F.floor((both * percent + 99 + percent) / (100 + percent))
     return ((F.least(a["size"], b["size"]) * 100 >= F.greatest(a["size"], b["size"]) * percent)
@@ -58,53 +63,78 @@ def may_match(a: DataFrame, b: DataFrame, percent: int) -> Column:
             & (F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= both - 2 * overlap))
 
 
-def filed(sets: DataFrame, percent: int, *more: str) -> DataFrame:
-    """One row for each set and word of its prefix, all rows of a word in one partition, repeated sets once."""
-    rows = sets.select("same", "size", "sketch", *more, F.posexplode("prefix").alias("pos", "word"))
-    return rows.repartition("word")
+def filed(sets: DataFrame, *more: str) -> DataFrame:
+    """One row for each set and word of its prefix."""
+    return sets.select("same", "size", "sketch", *more, F.posexplode("prefix").alias("pos", "word"))
 
 
-def describe(line: Column, levels: Column, percent: int, keep_words: bool = False) -> list[Column]:
-    """Columns of a set from its words: identity, size, sketch and prefix."""
+def described(percent: int) -> list[Column]:
+    """Columns of a set from its ``codes``: identity, size, sketch and prefix."""
     codes = F.col("codes")
-    sketch = F.aggregate(codes, F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    prefix = F.transform(F.slice(codes, F.lit(1), prefix_size(F.size(codes), percent)), lambda w: F.hash(w))
+    one = F.lit(1).cast("long")
+    sketch = F.aggregate(codes, F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(
+        F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
+    prefix = F.transform(F.slice(codes, F.lit(1), F.greatest(prefix_size(F.size(codes), percent), F.lit(0))), lambda w: F.hash(w))
     return [F.xxhash64(codes).alias("same"), F.size(codes).alias("size"), sketch.alias("sketch"), prefix.alias("prefix")]
 
 
+def among(ids: DataFrame, name: str) -> Column:
+    """A cheap test that holds for every id of ``ids`` and for few others, while there are under a million or so.
+
+    It looks up a table of 2^20 bits, whatever the number of ids.  It only saves
+    work: an exact join must follow.
+    """
+    bit = F.pmod(F.xxhash64(F.col(name)), F.lit(1 << 20))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    place = F.shiftright(bit, 6).cast("int")
+    filled = {r["place"]: r["bits"] for r in ids.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits")).collect()}
+    table = F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(1 << 14))), ",").cast("array<long>")
+    return F.get(table, place).bitwiseAND(mask) != 0
+
+
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, removed): positions of the lines that match an earlier one, for documents that have any."""
     spark = docs.sparkSession
     levels = common_words(docs)
-    line = F.col("line")
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .select("doc_id", "at", word_set(line, levels).alias("codes")).where(F.size("codes") >= least_words)
-             .select("doc_id", "at", *describe(line, levels, percent)))
     path = new_work_dir(spark, "lines")
-    lines.write.parquet(path)
-    lines = spark.read.parquet(path)
+    (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+     .select("doc_id", "at", word_set(F.col("line"), levels).alias("codes"))
+     .select("doc_id", "at", *described(percent)).write.parquet(path))
+    lines = spark.read.parquet(path).where(F.col("size") >= least_words)
+    firsts = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
 
     # Sets that may have a similar one.
-    rows = filed(lines, percent).dropDuplicates(["word", "same"])
+    rows = filed(lines).repartition("word").distinct()
     a, b = rows.alias("a"), rows.alias("b")
-    left = {c: F.col(f"a.{c}") for c in ("size", "pos", "sketch")}
-    right = {c: F.col(f"b.{c}") for c in ("size", "pos", "sketch")}
     possible = cut_lineage(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") != F.col("b.same"))
-                                  & may_match(left, right, percent), "left_semi").select("same").distinct())
-
-    # Their words, from where each set comes first; then the exact comparison.
-    firsts = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
-    wanted = firsts.join(possible, "same").select(F.col("first.doc_id").alias("doc_id"), "first", F.col("same").alias("wanted"))
-    known = (docs.select("doc_id", "text").join(wanted, "doc_id")
-             .select("wanted", "first", word_set(F.get(F.split("text", "\n"), F.col("first.at")), levels).alias("codes"))
-             .select("wanted", "first", "codes", *describe(line, levels, percent)).where("same = wanted"))
-    rows = filed(cut_lineage(known), percent, "first", "codes")
-    a, b = rows.alias("a"), rows.alias("b")
-    shared = F.size(F.array_intersect("a.codes", "b.codes"))
-    exact = shared * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent
-    later = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") > F.col("b.first"))
-                   & may_match(left, right, percent) & exact, "left_semi").select("same").distinct()
+                                  & may_match(side("a"), side("b"), percent), "left_semi").select("same").distinct())
+    sets = cut_lineage(lines.join(firsts.join(possible, "same"), "same").where(F.struct("doc_id", "at") == F.col("first"))
+                       .select("same", "size", "sketch", "prefix", "first").dropDuplicates(["same"]))
+
+    # Their words, from where each set comes first.
+    places = sets.select(F.col("first.doc_id").alias("doc_id"), "first", F.col("same").alias("wanted"))
+    known = (docs.select("doc_id", "text").where(among(places, "doc_id")).join(places, "doc_id")
+             .select("wanted", word_set(F.get(F.split("text", "\n"), F.col("first.at")), levels).alias("codes"))
+             .where(F.xxhash64("codes") == F.col("wanted")).dropDuplicates(["wanted"]))
+    known = cut_lineage(known)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Sets of the pairs (same, other) whose Jaccard similarity is high enough."""
+        one = known.select(F.col("wanted").alias("same"), F.col("codes").alias("a"))
+        two = known.select(F.col("wanted").alias("other"), F.col("codes").alias("b"))
+        shared = F.size(F.array_intersect("a", "b")) * (100 + percent)
+        return (pairs.distinct().join(one, "same").join(two, "other")
+                .where(shared >= (F.size("a") + F.size("b")) * percent).select("same").distinct())
+
+    rows = filed(sets, "first")
+    earliest = rows.groupBy("word").agg(F.min(F.struct("first", "same", "size", "sketch", "pos")).alias("b"))
+    settled = cut_lineage(similar(
+        rows.alias("a").join(earliest, "word").where((F.col("a.first") > F.col("b.first")) & may_match(side("a"), side("b"), percent))
+        .select("a.same", F.col("b.same").alias("other"))))
+    a, b = rows.join(settled, "same", "left_anti").alias("a"), rows.alias("b")
+    others = similar(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") > F.col("b.first"))
+                            & may_match(side("a"), side("b"), percent)).select("a.same", F.col("b.same").alias("other")))
+    later = settled.union(others)
 
     verdict = firsts.join(later.withColumn("later", F.lit(True)), "same", "left").where("times > 1 or later")
     removed = (lines.select("same", "doc_id", "at").join(verdict, "same")
