@@ -14,6 +14,8 @@ settles nearly all variants.  Only the others are compared with every set left.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,57 +94,79 @@ def among(ids: DataFrame, name: str) -> Column:
     return F.get(table, place).bitwiseAND(mask) != 0
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, removed): positions of the lines that match an earlier one, for documents that have any."""
-    spark = docs.sparkSession
-    levels = common_words(docs)
-    path = new_work_dir(spark, "lines")
-    (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-     .select("doc_id", "at", word_set(F.col("line"), levels).alias("codes"))
-     .select("doc_id", "at", *described(percent)).write.parquet(path))
-    lines = spark.read.parquet(path).where(F.col("size") >= least_words)
-    firsts = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete shuffle files of steps that are over.
 
-    # Sets that may have a similar one.
+    Spark deletes them when the JVM finds their plans unused, which on a large
+    heap may take longer than all steps together.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def possible_sets(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Each set that passes the filters with some other one, and where it comes first."""
     rows = filed(lines).repartition("word").distinct()
     a, b = rows.alias("a"), rows.alias("b")
-    possible = cut_lineage(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") != F.col("b.same"))
-                                  & may_match(side("a"), side("b"), percent), "left_semi").select("same").distinct())
-    sets = cut_lineage(lines.join(firsts.join(possible, "same"), "same").where(F.struct("doc_id", "at") == F.col("first"))
+    possible = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") != F.col("b.same"))
+                      & may_match(side("a"), side("b"), percent), "left_semi").select("same").distinct()
+    return cut_lineage(lines.join(firsts.join(possible, "same"), "same").where(F.struct("doc_id", "at") == F.col("first"))
                        .select("same", "size", "sketch", "prefix", "first").dropDuplicates(["same"]))
 
-    # Their words, from where each set comes first.
+
+def fetch_words(docs: DataFrame, sets: DataFrame, levels: Column) -> DataFrame:
+    """(wanted, codes): the words of each set, read from the line where it comes first."""
     places = sets.select(F.col("first.doc_id").alias("doc_id"), "first", F.col("same").alias("wanted"))
-    known = (docs.select("doc_id", "text").where(among(places, "doc_id")).join(places, "doc_id")
-             .select("wanted", word_set(F.get(F.split("text", "\n"), F.col("first.at")), levels).alias("codes"))
-             .where(F.xxhash64("codes") == F.col("wanted")).dropDuplicates(["wanted"]))
-    known = cut_lineage(known)
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Sets of the pairs (same, other) whose Jaccard similarity is high enough."""
-        one = known.select(F.col("wanted").alias("same"), F.col("codes").alias("a"))
-        two = known.select(F.col("wanted").alias("other"), F.col("codes").alias("b"))
-        shared = F.size(F.array_intersect("a", "b")) * (100 + percent)
-        return (pairs.distinct().join(one, "same").join(two, "other")
-                .where(shared >= (F.size("a") + F.size("b")) * percent).select("same").distinct())
+    return cut_lineage(docs.select("doc_id", "text").where(among(places, "doc_id")).join(places, "doc_id")
+                       .select("wanted", word_set(F.get(F.split("text", "\n"), F.col("first.at")), levels).alias("codes"))
+                       .where(F.xxhash64("codes") == F.col("wanted")).dropDuplicates(["wanted"]))
 
+
+def similar(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Sets of the pairs (same, other) whose Jaccard similarity is high enough."""
+    one = known.select(F.col("wanted").alias("same"), F.col("codes").alias("a"))
+    two = known.select(F.col("wanted").alias("other"), F.col("codes").alias("b"))
+    shared = F.size(F.array_intersect("a", "b")) * (100 + percent)
+    return cut_lineage(pairs.join(one, "same").join(two, "other")
+                       .where(shared >= (F.size("a") + F.size("b")) * percent).select("same").distinct())
+
+
+def later_sets(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Sets that are similar to one that comes first earlier."""
     rows = filed(sets, "first")
-    earliest = rows.groupBy("word").agg(F.min(F.struct("first", "same", "size", "sketch", "pos")).alias("b"))
-    settled = cut_lineage(similar(
-        rows.alias("a").join(earliest, "word").where((F.col("a.first") > F.col("b.first")) & may_match(side("a"), side("b"), percent))
-        .select("a.same", F.col("b.same").alias("other"))))
+    earlier = (F.col("a.first") > F.col("b.first")) & may_match(side("a"), side("b"), percent)
+    heads = rows.groupBy("word").agg(F.min(F.struct("first", "same", "size", "sketch", "pos")).alias("b"))
+    settled = similar(rows.alias("a").join(heads, "word").where(earlier).groupBy("a.same")
+                      .agg(F.min(F.struct("b.first", "b.same")).alias("b")).select("same", F.col("b.same").alias("other")),
+                      known, percent)
     a, b = rows.join(settled, "same", "left_anti").alias("a"), rows.alias("b")
-    others = similar(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") > F.col("b.first"))
-                            & may_match(side("a"), side("b"), percent)).select("a.same", F.col("b.same").alias("other")))
-    later = settled.union(others)
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier).select("a.same", F.col("b.same").alias("other"))
+    return settled.union(similar(pairs.distinct(), known, percent))
+
 
+def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+    """(doc_id, removed): positions of the lines that match an earlier one, for documents that have any."""
+    spark = docs.sparkSession
+    levels = common_words(docs)
+    path = new_work_dir(spark, "lines")
+    (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+     .select("doc_id", "at", word_set(F.col("line"), levels).alias("codes"))
+     .select("doc_id", "at", *described(percent)).write.parquet(path))
+    lines = spark.read.parquet(path).where(F.col("size") >= least_words)
+    firsts = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
+    sets = possible_sets(lines, firsts, percent)
+    free_shuffles(spark)
+    known = fetch_words(docs, sets, levels)
+    free_shuffles(spark)
+    later = later_sets(sets, known, percent)
+    free_shuffles(spark)
     verdict = firsts.join(later.withColumn("later", F.lit(True)), "same", "left").where("times > 1 or later")
-    removed = (lines.select("same", "doc_id", "at").join(verdict, "same")
-               .where(F.col("later") | (F.struct("doc_id", "at") != F.col("first")))
-               .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
-    removed = cut_lineage(removed)
+    removed = cut_lineage(lines.select("same", "doc_id", "at").join(verdict, "same")
+                          .where(F.col("later") | (F.struct("doc_id", "at") != F.col("first")))
+                          .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    free_shuffles(spark)
     return removed
 
 
