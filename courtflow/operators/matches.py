@@ -29,7 +29,7 @@ def clean_matches(raw: DataFrame) -> DataFrame:
         strip(F.col("date")).alias("date"),
         strip(F.col("winner")).alias("_winner"),
         strip(F.col("score")).alias("expected_score"),
-        F.coalesce(F.col("adf_flag").try_cast("int"), F.lit(0)).alias("adf_flag"),
+        F.coalesce(strip(F.col("adf_flag")).try_cast("int"), F.lit(0)).alias("adf_flag"),
         strip(F.col("pbp_id")).alias("pbp_id"),
         F.coalesce(F.col("tny_name"), F.lit("")).alias("tny_name_raw"),
         strip(F.col("tour")).alias("tour"),

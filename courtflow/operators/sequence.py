@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtflow.session import cut_lineage
+
 _COMBINE = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     "min": lambda a, b: F.least(a, b),
@@ -21,7 +23,7 @@ _COMBINE = {
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def chunk_of(order_col: str, chunk_size: int) -> Column:
+def chunk_of(order_col: str, chunk_size: float) -> Column:
     return F.floor(F.col(order_col) / F.lit(chunk_size)).cast("long")
 
 
@@ -50,7 +52,7 @@ def _running(df: DataFrame, key: list[str], order: list[Column], values: dict[st
 
 
 def running_sums(df: DataFrame, key: str | list[str], order_col: str, values: dict[str, Column],
-                 inclusive: bool = True, chunk_size: int = 4096,
+                 inclusive: bool = True, chunk_size: float = 4096,
                  tiebreak: list[str] | None = None) -> DataFrame:
     """Add running sums of ``values`` along ``order_col`` (then ``tiebreak``) within ``key``."""
     key = [key] if isinstance(key, str) else list(key)
@@ -83,77 +85,21 @@ def row_ordinals(df: DataFrame, key: str | list[str], order_cols: list[str], nam
 def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """0-based position of every row in the total order ``order`` (must be a total order).
 
-    A distributed zip-with-index: a range-partitioned sort, a per-partition
-    counter (Arrow batches, in partition order), one count per partition and
-    a running sum over those counts (one tiny row per partition, broadcast).
-    No window without a partition key, so no single task sees all rows.
+    A distributed zip-with-index: a range-partitioned sort, stored once with
+    each row's partition and place in it, one count per partition and a running
+    sum over those counts (one tiny row per partition, broadcast).  No window
+    without a partition key, so no single task sees all rows.
     """
-    from pyspark.sql import types as T
-
-    schema = T.StructType(list(df.schema.fields) + [
-        T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
-
-    def index_partition(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        seen = 0
-        for batch in batches:
-            n = len(batch)
-            batch["_part"] = part
-            batch["_local"] = range(seen, seen + n)
-            seen += n
-            yield batch
-
-    indexed = df.orderBy(*order).mapInPandas(index_partition, schema)
+    # The generated id holds the partition above 33 bits that count its rows.
+    placed = cut_lineage(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    indexed = placed.withColumn("_part", F.shiftright("_id", 33))
     counts = indexed.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
     return (indexed.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
-
-
-def global_running_sum(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
-    """Sum of ``value`` over the earlier rows of the same ``group`` in ``order`` (current row excluded).
-
-    Like ``global_positions``: a range-partitioned sort on (group, order), a
-    running sum inside each partition (Arrow batches, in partition order),
-    one total per (partition, group), and a running sum of those totals per
-    group added back.  A group with most of the rows is spread over many
-    partitions instead of landing in one window task.  ``value`` is an
-    integer column, so the sums are exact.
-    """
-    from pyspark.sql import types as T
-
-    schema = T.StructType(list(df.schema.fields) + [
-        T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
-
-    def sum_partition(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        carry: dict = {}
-        for batch in batches:
-            v = batch[value].fillna(0).astype("int64")
-            keys = batch[group]
-            before = v.groupby(keys, sort=False).cumsum() - v
-            base = keys.map(lambda k: carry.get(k, 0)).astype("int64")
-            batch["_part"] = part
-            batch["_local"] = before + base
-            for k, t in v.groupby(keys, sort=False).sum().items():
-                carry[k] = carry.get(k, 0) + int(t)
-            yield batch
-
-    summed = df.orderBy(group, order).mapInPandas(sum_partition, schema)
-    totals = summed.groupBy("_part", group).agg(F.sum(value).alias("_t"))
-    offsets = totals.select("_part", group, F.coalesce(
-        F.sum("_t").over(Window.partitionBy(group).orderBy("_part")
-                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (summed.join(broadcast_if_small(offsets), ["_part", group])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+            .withColumn(name, F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_part", "_id", "_offset"))
 
 
 def top_n_per_key(df: DataFrame, key: str, order_col: str, tiebreak: list[str], n: int,
