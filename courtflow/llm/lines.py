@@ -117,9 +117,13 @@ def possible_sets(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFram
 def wide_sketch(codes: Column) -> Column:
     """Four longs: a 256-bit sketch, in which few words of a line share a bit."""
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    part = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3))
-    mark = lambda w: F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))
-    return F.array(*[F.aggregate(F.filter(codes, lambda w, k=k: part(w) == k), zero, lambda a, w: a.bitwiseOR(mark(w))) for k in range(4)])
+
+    def quarter(k: int) -> Column:
+        own = F.filter(codes, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3)) == k)
+        return F.aggregate(own, zero, lambda a, w: a.bitwiseOR(
+            F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.array(*map(quarter, range(4)))
 
 
 def fetch_words(docs: DataFrame, sets: DataFrame, levels: Column) -> DataFrame:
@@ -142,7 +146,7 @@ def similar(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 def later_sets(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Sets that are similar to one that comes first earlier."""
     wide = known.select(F.col("wanted").alias("same"), wide_sketch(F.col("codes")).alias("wide"))
-    rows = cut_lineage(filed(sets.join(wide, "same"), "first", "wide"))
+    rows = filed(cut_lineage(sets.join(wide, "same")), "first", "wide")
     both = F.col("a.size") + F.col("b.size")
     apart = sum(F.bit_count(F.col("a.wide")[k].bitwiseXOR(F.col("b.wide")[k])) for k in range(4))
     earlier = ((F.col("a.first") > F.col("b.first")) & may_match(side("a"), side("b"), percent)
