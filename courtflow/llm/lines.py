@@ -15,6 +15,7 @@ settles nearly all variants.  Only the others are compared with every set left.
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +99,13 @@ def free_shuffles(spark: SparkSession) -> None:
     """Delete shuffle files of steps that are over.
 
     Spark deletes them when the JVM finds their plans unused, which on a large
-    heap may take longer than all steps together.
+    heap may take longer than all steps together.  The first collection frees
+    the plans, and the second what they held.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def possible_sets(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
