@@ -159,6 +159,7 @@ def later_sets(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     settled = similar(rows.alias("a").join(heads, "word").where(earlier).groupBy("a.same")
                       .agg(F.min(F.struct("b.first", "b.same")).alias("b")).select("same", F.col("b.same").alias("other")),
                       known, percent)
+    free_shuffles(sets.sparkSession)
     a, b = rows.join(settled, "same", "left_anti").alias("a"), rows.alias("b")
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier).select("a.same", F.col("b.same").alias("other"))
     return settled.union(similar(pairs.distinct(), known, percent))
