@@ -36,7 +36,7 @@ def test_removes_exactly_the_later_matches(spark):
 
     docs = [(i, "\n".join(line() for _ in range(draw.randint(1, 6)))) for i in range(80)]
     docs += [(100, None), (101, ""), (102, docs[3][1]), (103, "Only four words here")]
-    table = spark.createDataFrame(docs, "doc_id long, text string").withColumnRenamed("text", "text")
+    table = spark.createDataFrame(docs, "doc_id long, text string")
     found = {r.doc_id: r for r in lines.dedupe_lines(table).collect()}
     want = expected(docs)
     assert {i: r.removed for i, r in found.items()} == want
