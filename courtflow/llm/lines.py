@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from courtflow.session import cut_lineage, new_work_dir
 
 BLANK = r"[\x20\x09-\x0D]+"
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 LEAST_WORDS = 5
 PERCENT = 80
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), BLANK), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), BLANK), "")
 
 
 def common_words(docs: DataFrame) -> Column:
@@ -72,10 +72,14 @@ def filed(sets: DataFrame, *more: str) -> DataFrame:
 
 
 def described(percent: int) -> list[Column]:
-    """Columns of a set from its ``codes``: identity, size, sketch and prefix."""
+    """Columns of a set from its ``codes``: identity, size, sketch and prefix.
+
+    Each word flips one of the sketch's 64 bits, so the sketches of two sets
+    differ in no more bits than the sets differ in words.
+    """
     codes = F.col("codes")
     one = F.lit(1).cast("long")
-    sketch = F.aggregate(codes, F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(
+    sketch = F.aggregate(codes, F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(
         F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
     prefix = F.transform(F.slice(codes, F.lit(1), F.greatest(prefix_size(F.size(codes), percent), F.lit(0))), lambda w: F.hash(w))
     return [F.xxhash64(codes).alias("same"), F.size(codes).alias("size"), sketch.alias("sketch"), prefix.alias("prefix")]
@@ -119,12 +123,12 @@ def possible_sets(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFram
 
 
 def wide_sketch(codes: Column) -> Column:
-    """Four longs: a 256-bit sketch, in which few words of a line share a bit."""
+    """Four longs: a sketch like that of ``described`` with 256 bits, which tells longer lines apart."""
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
 
     def quarter(k: int) -> Column:
         own = F.filter(codes, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3)) == k)
-        return F.aggregate(own, zero, lambda a, w: a.bitwiseOR(
+        return F.aggregate(own, zero, lambda a, w: a.bitwiseXOR(
             F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
 
     return F.array(*map(quarter, range(4)))
