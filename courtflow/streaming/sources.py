@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtflow.schemas import ODDS_LOG, POINT_FEED
 
@@ -16,3 +17,19 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
 def odds_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(ODDS_LOG).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
+
+
+def end_feed(spark: SparkSession, folder: str, lateness: str = "30 minutes") -> None:
+    """Land an end marker after the last event, so that the next run of a stream closes what it still holds.
+
+    A watermark only moves with new events.  The marker belongs to no match (an
+    empty match_id and point_index -1) and is dated twice the lateness and ten
+    minutes after the last arrival.  Events that arrive later than the marker's
+    watermark are dropped, so land it only when the feed is over.
+    """
+    empty = {"string": F.lit(""), "boolean": F.lit(False), "timestamp": F.col("end")}
+    last = spark.read.schema(POINT_FEED).parquet(folder).agg(F.max("arrived_at").alias("last")).where("last is not null")
+    marker = last.select((F.col("last") + F.expr(f"2 * interval '{lateness}' + interval '10 minutes'")).alias("end"))
+    (marker.select(*[(F.lit(-1) if f.name == "point_index" else empty.get(f.dataType.typeName(), F.lit(0)))
+                     .cast(f.dataType).alias(f.name) for f in POINT_FEED.fields])
+     .coalesce(1).write.mode("append").parquet(folder))
