@@ -42,11 +42,11 @@ def common_words(docs: DataFrame) -> Column:
 
 def word_set(line: Column, levels: Column) -> Column:
     """Distinct words of a line as longs in order of rarity: commonness first, then 56 bits of hash."""
-    def code(word: Column) -> Column:
-        key = F.xxhash64(word)
+    def code(key: Column) -> Column:
         return F.get(levels, F.pmod(key, F.lit(BUCKETS)).cast("int")) * (1 << 56) + F.shiftrightunsigned(key, 8)
 
-    return F.sort_array(F.array_distinct(F.transform(words(line), code)))
+    keys = F.array_distinct(F.transform(words(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.array_distinct(F.transform(keys, code)))
 
 
 def prefix_size(size: Column, percent: int) -> Column:
@@ -85,13 +85,13 @@ def described(percent: int) -> list[Column]:
     return [F.xxhash64(codes).alias("same"), F.size(codes).alias("size"), sketch.alias("sketch"), prefix.alias("prefix")]
 
 
-def among(ids: DataFrame, name: str) -> Column:
-    """A cheap test that holds for every id of ``ids`` and for few others, while there are under a million or so.
+def among(ids: DataFrame, *names: str) -> Column:
+    """A cheap test that holds for every key of ``ids`` and for few others, while there are under a million or so.
 
-    It looks up a table of 2^20 bits, whatever the number of ids.  It only saves
+    It looks up a table of 2^20 bits, whatever the number of keys.  It only saves
     work: an exact join must follow.
     """
-    bit = F.pmod(F.xxhash64(F.col(name)), F.lit(1 << 20))
+    bit = F.pmod(F.xxhash64(*names), F.lit(1 << 20))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
     place = F.shiftright(bit, 6).cast("int")
     filled = {r["place"]: r["bits"] for r in ids.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits")).collect()}
@@ -136,9 +136,10 @@ def wide_sketch(codes: Column) -> Column:
 
 def fetch_words(docs: DataFrame, sets: DataFrame, levels: Column) -> DataFrame:
     """(wanted, codes): the words of each set, read from the line where it comes first."""
-    places = sets.select(F.col("first.doc_id").alias("doc_id"), "first", F.col("same").alias("wanted"))
-    return cut_lineage(docs.select("doc_id", "text").where(among(places, "doc_id")).join(places, "doc_id")
-                       .select("wanted", word_set(F.get(F.split("text", "\n"), F.col("first.at")), levels).alias("codes"))
+    places = sets.select("first.doc_id", "first.at", F.col("same").alias("wanted"))
+    return cut_lineage(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+                       .where(among(places, "doc_id", "at")).join(places, ["doc_id", "at"])
+                       .select("wanted", word_set(F.col("line"), levels).alias("codes"))
                        .where(F.xxhash64("codes") == F.col("wanted")).dropDuplicates(["wanted"]))
 
 
@@ -195,6 +196,10 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = L
     return removed
 
 
+def marked(places: Column, keep: bool) -> Column:
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(keep).alias("keep")))
+
+
 def dedupe_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the lines that match an earlier line; adds ``removed``, the positions of these lines.
 
@@ -208,8 +213,9 @@ def dedupe_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEA
     found = repeated_lines(docs, percent, least_words).withColumnRenamed("doc_id", "_doc_id")
     parts = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_removed"))
+    marks = F.sort_array(F.concat(marked(kept, True), marked(F.col("_removed"), False)))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
+        F.array_join(F.zip_with(parts, marks, lambda part, mark: F.when(mark["keep"], part)), "\n"))
     joined = docs.join(found.withColumnRenamed("removed", "_removed"), F.col("doc_id") == F.col("_doc_id"), "left")
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
                          F.coalesce(F.sort_array("_removed"), F.array().cast("array<int>")).alias("removed"))
