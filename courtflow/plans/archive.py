@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.operators import matches as match_ops
+from courtflow.operators import points as point_ops
 from courtflow.plans import preprocess as pp
 from courtflow.sources import tables
 
@@ -102,3 +103,55 @@ def player_hold_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("player", "service_games", "held",
                     (F.col("service_games") - F.col("held")).alias("broken"),
                     (F.col("held") / F.col("service_games")).alias("hold_rate")))
+
+
+def tiebreak_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiebreaks played and won per player, and points played and won on serve in them.
+
+    A tiebreak is all points of a set at 6-6 in games; whoever wins its last
+    point wins it.  Points collapse to one row per tiebreak before players are
+    counted.  A name on both sides of a match counts once for each side.
+    """
+    pts = _points(spark, tables_dir).where("games_p1 = 6 and games_p2 = 6")
+
+    def side(player: int) -> Column:
+        serving = F.col("serving_player") == player
+        return F.struct(F.min(f"player_{player}").alias("player"),
+                        (F.max_by("point_winner", "point_no") == player).cast("int").alias("won"),
+                        F.count_if(serving).alias("serve_points"),
+                        F.count_if(serving & (F.col("server_wins") == 1)).alias("serve_points_won"))
+
+    sides = (pts.groupBy("match_id", "occurrence", "set_num").agg(F.array(side(1), side(2)).alias("sides"))
+             .select(F.explode("sides").alias("s")).select("s.*"))
+    return (sides.groupBy("player")
+            .agg(F.count("*").alias("tiebreaks"),
+                 *[F.sum(c).alias(c) for c in ("won", "serve_points", "serve_points_won")])
+            .select("player", "tiebreaks", "won", (F.col("won") / F.col("tiebreaks")).alias("win_rate"),
+                    "serve_points", "serve_points_won",
+                    F.try_divide("serve_points_won", "serve_points").alias("serve_win_rate")))
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meetings, wins and points won of every pair of players against each other.
+
+    ``player_a`` is the name that sorts first.  Rows that share a match_id are
+    one meeting, told by the row with the smallest source_row, so only that
+    row's points are rebuilt.  A row with one name on both sides is left out.
+    """
+    keyed = pp.keyed_matches(tables.match_rows(spark, tables_dir)).where("player_1 <> player_2")
+    pair = [F.least("player_1", "player_2").alias("player_a"), F.greatest("player_1", "player_2").alias("player_b")]
+    meetings = (keyed.groupBy(*pair, "match_id")
+                .agg(F.min(F.struct("source_row", "player_1", "match_winner", "pbp_sequence")).alias("row"))
+                .select("player_a", "player_b", "row.*"))
+    folded = pp.spread_for_fold(meetings, 1).transform(point_ops.with_score_fold)
+    a_side = F.when(F.col("player_1") == F.col("player_a"), 1).otherwise(2)
+
+    def won_by_a(point: Column) -> Column:
+        return (point["srv"] == a_side) == point["ch"].isin("S", "A")
+
+    return (folded.select("player_a", "player_b", (F.col("match_winner") == a_side).alias("a_won"),
+                          F.size("_pts").alias("points"), F.size(F.filter("_pts", won_by_a)).alias("points_a"))
+            .groupBy("player_a", "player_b")
+            .agg(F.count("*").alias("meetings"), F.count_if("a_won").alias("wins_a"),
+                 F.count_if(~F.col("a_won")).alias("wins_b"), F.sum("points_a").alias("points_a"),
+                 F.sum(F.col("points") - F.col("points_a")).alias("points_b")))

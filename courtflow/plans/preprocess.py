@@ -19,7 +19,7 @@ from courtflow.operators import points as point_ops
 from courtflow.operators import validation
 from courtflow.operators.sequence import running_sums
 from courtflow.schemas import POINT_TABLE, TRAINING_TABLE
-from courtflow.session import checkpoint_root
+from courtflow.session import checkpoint_root, cut_lineage, new_work_dir
 from courtflow.sources import match_files, runs, snapshots, tables
 
 SCORE_STATE_COLUMNS = ["match_id", "occurrence", "point_no", "set_num", "game_num", "sets_p1",
@@ -168,6 +168,41 @@ def preprocess_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return run_preprocess(spark, match_files.scan_match_files(spark, folder))
 
 
+def verify_matches(raw: DataFrame, quarantine: str) -> DataFrame:
+    """Points of the matches whose rebuilt score agrees with the declared one.
+
+    Each match is rebuilt under the usual serving rule, and if that disagrees,
+    under the correct rule for the first server after a tiebreak.  The column
+    ``serve_rule`` names the one that agreed.  Matches that agree under neither
+    are written to the folder ``quarantine`` with their status under both.
+    Match rows without a point are in neither table.
+    """
+    keyed = cut_lineage(spread_for_fold(keyed_matches(raw), raw.rdd.getNumPartitions())
+                        .where(F.col("pbp_sequence").rlike(f"[{point_ops.POINT_CHARS}]")))
+
+    def rebuilt(matches: DataFrame, rule: str) -> DataFrame:
+        return (point_ops.with_score_fold(matches, true_rule=rule == "true_serve")
+                .transform(validation.with_declared_sets).transform(validation.with_reconcile_status)
+                .withColumn("serve_rule", F.lit(rule)))
+
+    first = rebuilt(keyed, "reference")
+    second = rebuilt(first.where("status <> 'pass'").select(*keyed.columns, F.col("status").alias("reference_status")),
+                     "true_serve")
+    snapshots.write_table(second.where("status <> 'pass'").select(
+        *MATCH_INFO, "reference_status", F.col("status").alias("true_serve_status")), quarantine)
+    agreed = [point_rows(d.where("status = 'pass'"), extra=["serve_rule"]) for d in (first, second)]
+    return agreed[0].unionByName(agreed[1])
+
+
+def verified_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trustworthy part of the point table; the other matches go to a quarantine table."""
+    points = verify_matches(tables.match_rows(spark, tables_dir), new_work_dir(spark, "quarantine"))
+    return points.select(
+        "match_id", "occurrence", "point_no", "serve_rule", "player_1", "player_2", "set_num", "game_num", "sets_p1",
+        "sets_p2", "games_p1", "games_p2", "points_p1", "points_p2", "serving_player", "in_tiebreak", "is_deuce",
+        "is_break_point", "point_winner", "server_wins")
+
+
 # ---------------------------------------------------------------- single-step jobs
 
 def match_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
