@@ -24,7 +24,6 @@ from courtflow.session import cut_lineage, new_work_dir
 
 BLANK = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 18
-LEAST_WORDS = 5
 PERCENT = 80
 
 
@@ -170,7 +169,7 @@ def later_sets(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     return settled.union(similar(pairs.distinct(), known, percent))
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, removed): positions of the lines that match an earlier one, for documents that have any."""
     spark = docs.sparkSession
     levels = common_words(docs)
@@ -178,7 +177,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = L
     (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
      .select("doc_id", "at", word_set(F.col("line"), levels).alias("codes"))
      .select("doc_id", "at", *described(percent)).write.parquet(path))
-    lines = spark.read.parquet(path).where(F.col("size") >= least_words)
+    lines = spark.read.parquet(path).where(F.col("size") > 0)
     firsts = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
     sets = possible_sets(lines, firsts, percent)
     free_shuffles(spark)
@@ -200,17 +199,16 @@ def marked(places: Column, keep: bool) -> Column:
     return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(keep).alias("keep")))
 
 
-def dedupe_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def dedupe_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` without the lines that match an earlier line; adds ``removed``, the positions of these lines.
 
     Earlier means a smaller doc_id, or the same document further up.  A line
     matches if its word set has a Jaccard similarity of ``percent`` or more.
-    Lines of fewer than ``least_words`` distinct words always stay.  No document
-    goes: one that repeats others entirely keeps an empty text.  Null texts stay
-    null, and documents without a doc_id stay as they are.  Rows that repeat a
-    doc_id count as one document.
+    Lines without a word always stay.  No document goes: one that repeats others
+    entirely keeps an empty text.  Null texts stay null, and documents without a
+    doc_id stay as they are.  Rows that repeat a doc_id count as one document.
     """
-    found = repeated_lines(docs, percent, least_words).withColumnRenamed("doc_id", "_doc_id")
+    found = repeated_lines(docs, percent).withColumnRenamed("doc_id", "_doc_id")
     parts = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_removed"))
     marks = F.sort_array(F.concat(marked(kept, True), marked(F.col("_removed"), False)))

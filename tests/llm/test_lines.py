@@ -14,7 +14,7 @@ def expected(docs: list[tuple[int, str]]) -> dict[int, list[int]]:
         out[doc_id] = []
         for at, line in enumerate((text or "").split("\n")):
             words = {w for w in re.split(r"[\x20\x09-\x0D]+", line.lower()) if w}
-            if len(words) < 5:
+            if not words:
                 continue
             if any(10 * len(words & other) >= 8 * len(words | other) for other in seen):
                 out[doc_id].append(at)
@@ -35,7 +35,8 @@ def test_removes_exactly_the_later_matches(spark):
         return draw.choice([" ", "  ", "\t"]).join(words)
 
     docs = [(i, "\n".join(line() for _ in range(draw.randint(1, 6)))) for i in range(80)]
-    docs += [(100, None), (101, ""), (102, docs[3][1]), (103, "Only four words here")]
+    docs += [(100, None), (101, ""), (102, docs[3][1]), (103, "Only four words here\n\nEnd"),
+             (104, "only  four words here\n \nend\nOnly these four words here"), (105, "no no no no no no\nNo")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = {r.doc_id: r for r in lines.dedupe_lines(table).collect()}
     want = expected(docs)
