@@ -8,11 +8,12 @@ fitted model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtflow.operators import feed as feed_ops
 from courtflow.operators import odds as odds_ops
+from courtflow.operators import sequence
 from courtflow.operators.serve import with_serve_rates
 from courtflow.schemas import ODDS, POINT_FEED
 from courtflow.session import cut_lineage, new_work_dir
@@ -151,26 +152,85 @@ def match_odds_series(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.lit(1.0) - F.col("p1_match_win")).alias("p2_match_win"))
 
 
+def numbered_sets(events: DataFrame) -> DataFrame:
+    """Add ``set_no``, which rises with every new set along a match's points.
+
+    A set begins where the sets change, or where fewer games are on the board
+    than a point earlier (a further match under the same match_id).  The score
+    before each point comes from the same chunk of points or from the end of the
+    chunk before it, so a long match does not end up in one task.
+    """
+    score = F.struct("sets_p1", "sets_p2", (F.col("games_p1") + F.col("games_p2")).alias("games"))
+    rows = events.withColumns({"_score": score, "_part": sequence.chunk_of("point_index", 4096)})
+    ends = rows.groupBy("match_id", "_part").agg(F.max_by("_score", "point_index").alias("_end"))
+    ends = ends.select("match_id", "_part", F.lag("_end").over(
+        Window.partitionBy("match_id").orderBy("_part")).alias("_end"))
+    inside = F.lag("_score").over(Window.partitionBy("match_id", "_part").orderBy("point_index"))
+    rows = rows.withColumn("_before", inside).join(ends, ["match_id", "_part"])
+    before = F.coalesce("_before", "_end")
+    same = (before["sets_p1"].eqNullSafe(F.col("sets_p1")) & before["sets_p2"].eqNullSafe(F.col("sets_p2"))
+            & F.coalesce(before["games"] <= F.col("_score.games"), F.lit(True)))
+    rows = rows.withColumn("_new", (~same).cast("int")).select(*events.columns, "_new")
+    return sequence.running_sums(rows, "match_id", "point_index", {"set_no": F.col("_new")}).drop("_new")
+
+
 def set_outcomes(events: DataFrame) -> DataFrame:
     """Who won the set each point belongs to, where the feed shows it.
 
-    A point's set is identified by its (sets_p1, sets_p2) before the point.
-    If the match also shows (sets_p1 + 1, sets_p2), player 1 won that set
-    (1.0); if it shows (sets_p1, sets_p2 + 1), player 2 did (0.0); if it
-    shows neither (the last set) or both (an inconsistent feed), the outcome
-    is unknown (null).  The set states of a match are few, so the per-match
-    collection is bounded.
+    The next set's score tells who won (1.0 for player 1, 0.0 for player 2).
+    After a match's last set there is none, so its last point decides, if it
+    ended the game and with it the set.  Otherwise the feed stops within the
+    set, and the outcome is unknown (null).
+
+    A point ends a game if its winner was at 40 and the other player below.
+    Advantages and tiebreak points do not show in the score; there the points
+    of the game are counted, if none of them is missing.
     """
-    states = events.groupBy("match_id").agg(
-        F.collect_set(F.struct("sets_p1", "sets_p2")).alias("_states"))
-    joined = events.select("match_id", "point_index", "sets_p1", "sets_p2").join(states, "match_id")
-    p1_next = F.array_contains("_states", F.struct((F.col("sets_p1") + 1).alias("sets_p1"),
-                                                   F.col("sets_p2").alias("sets_p2")))
-    p2_next = F.array_contains("_states", F.struct(F.col("sets_p1").alias("sets_p1"),
-                                                   (F.col("sets_p2") + 1).alias("sets_p2")))
-    won = F.when(p1_next & ~p2_next, F.lit(1.0)).when(p2_next & ~p1_next, F.lit(0.0))
-    return joined.select("match_id", "point_index",
-                         F.concat_ws("-", "sets_p1", "sets_p2").alias("set_run"), won.alias("set_won_p1"))
+    numbered = numbered_sets(events)
+    first_won = (F.col("server") == 1) == (F.col("server_wins") == 1)
+    games = numbered.groupBy("match_id", "set_no", "sets_p1", "sets_p2", "games_p1", "games_p2").agg(
+        F.count_if(first_won).alias("won_p1"), F.count_if(~first_won).alias("won_p2"),
+        F.min(F.struct("point_index", "points_p1", "points_p2")).alias("first"),
+        F.max(F.struct("point_index", "points_p1", "points_p2", first_won.alias("to_p1"))).alias("last"))
+    sets = games.groupBy("match_id", "set_no", "sets_p1", "sets_p2").agg(
+        F.max_by(F.struct("games_p1", "games_p2", "won_p1", "won_p2", "first", "last"), "last.point_index").alias("game"))
+    following = F.lead(F.struct("sets_p1", "sets_p2")).over(Window.partitionBy("match_id").orderBy("set_no"))
+    sets = sets.select("match_id", "set_no", "sets_p1", "sets_p2", following.alias("next"), "game.*")
+
+    to_p1, tiebreak = F.col("last.to_p1"), (F.col("games_p1") == 6) & (F.col("games_p2") == 6)
+
+    def winner_first(name: str) -> tuple[Column, Column]:
+        one, two = F.col(f"{name}_p1"), F.col(f"{name}_p2")
+        return F.when(to_p1, one).otherwise(two), F.when(to_p1, two).otherwise(one)
+
+    (won, lost), (ahead, behind), (own, other) = map(winner_first, ("won", "last.points", "games"))
+    whole = ((F.col("first.points_p1") == 0) & (F.col("first.points_p2") == 0)
+             & (F.col("last.point_index") - F.col("first.point_index") + 1 == F.col("won_p1") + F.col("won_p2")))
+    game_over = (~tiebreak & (ahead == 40) & (behind < 40)) | (
+        whole & (won >= F.when(tiebreak, 7).otherwise(4)) & (won - lost >= 2))
+    set_over = game_over & (((own >= 5) & (own - other >= 1)) | (own == 6))
+    step_p1, step_p2 = F.col("next.sets_p1") - F.col("sets_p1"), F.col("next.sets_p2") - F.col("sets_p2")
+    outcome = (F.when((step_p1 == 1) & (step_p2 == 0), 1.0).when((step_p1 == 0) & (step_p2 == 1), 0.0)
+               .when(set_over, to_p1.cast("double")))
+    return (numbered.select("match_id", "point_index", "set_no")
+            .join(sets.select("match_id", "set_no", outcome.alias("set_won_p1")), ["match_id", "set_no"]))
+
+
+def odds_quality(priced: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Scores of the set prices against the set winners, per match and overall (null match_id)."""
+    known, price = F.col("set_won_p1").isNotNull(), F.col("p1_set_win")
+    scored = known & price.isNotNull()
+    y = F.when(scored, F.col("set_won_p1"))
+    q = F.least(F.greatest(price, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return priced.join(outcomes, ["match_id", "point_index"]).rollup("match_id").agg(
+        F.count_if(scored).alias("points"),
+        F.count_distinct("match_id", F.when(scored, F.col("set_no"))).alias("sets"),
+        F.avg((price - y) * (price - y)).alias("brier"),
+        F.avg(-(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))).alias("log_loss"),
+        F.avg(((price > 0.5).cast("double") == y).cast("double")).alias("favourite_won"),
+        F.count_if(~known).alias("unknown_points"),
+        F.count_if(known & price.isNull()).alias("unpriced_points"),
+    )
 
 
 def archive_odds_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,20 +238,12 @@ def archive_odds_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every point whose set has a known winner (see ``set_outcomes``) is scored:
     Brier score and log loss of p1_set_win against the set result, and the
-    share of points where the favourite (p1_set_win > 0.5) won.  One row per
-    match plus an overall row with a null match_id (a rollup).  The prices are
-    checkpointed first so the joins and the rollup plan on a short lineage.
+    share of points where the favourite (p1_set_win > 0.5) won.  The others are
+    counted: ``unknown_points`` where the feed does not show who won the set,
+    ``unpriced_points`` where the score has no set price.  One row per match
+    plus an overall row with a null match_id (a rollup).  The prices and the
+    outcomes are checkpointed first so the rollup plans on a short lineage.
     """
     ev = stored_events(spark, tables_dir)
     priced = cut_lineage(price_events(ev).select("match_id", "point_index", "p1_set_win"))
-    scored = (priced.join(set_outcomes(ev), ["match_id", "point_index"])
-              .where(F.col("set_won_p1").isNotNull() & F.col("p1_set_win").isNotNull()))
-    q = F.least(F.greatest(F.col("p1_set_win"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    y = F.col("set_won_p1")
-    return scored.rollup("match_id").agg(
-        F.count("*").cast("long").alias("points"),
-        F.count_distinct("match_id", "set_run").cast("long").alias("sets"),
-        F.avg((F.col("p1_set_win") - y) * (F.col("p1_set_win") - y)).alias("brier"),
-        F.avg(-(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))).alias("log_loss"),
-        F.avg(((F.col("p1_set_win") > 0.5).cast("double") == y).cast("double")).alias("favourite_won"),
-    )
+    return odds_quality(priced, cut_lineage(set_outcomes(ev)))
