@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BREAKS = re.compile(r"[\W\d_]+")
 PIECES, PIECE_CHARS = 128, 1000
-MARGIN = 0.02
+MARGIN = 0.01
 FAST, THOROUGH = 6, 19
+# Bytes that are encoded together: in a longer run, a text's own words would do as well as a dictionary.
+BLOCK = 4096
 
 
 def plain(text: str) -> bytes:
@@ -65,8 +67,9 @@ class Classifier:
     def sizes(self, text: str, margin: float) -> np.ndarray:
         """Bytes of the encoded text for each language, encoded more thoroughly if the fast way is not decisive."""
         words = plain(text)
-        sizes = np.array([len(c.compress(words)) for c in self.fast])
-        return sizes if lead(sizes) >= margin else np.array([len(c.compress(words)) for c in self.thorough])
+        blocks = [words[i:i + BLOCK] for i in range(0, len(words), BLOCK)]
+        sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in self.fast])
+        return sizes if lead(sizes) >= margin else np.array([sum(len(c.compress(b)) for b in blocks) for c in self.thorough])
 
 
 def lead(sizes: np.ndarray) -> float:
