@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from courtflow.operators import matches as match_ops
 from courtflow.operators import points as point_ops
+from courtflow.operators.encoding import build_dictionary
+from courtflow.operators.strengths import fit_strengths
 from courtflow.plans import preprocess as pp
+from courtflow.session import cut_lineage
 from courtflow.sources import tables
 
 
@@ -155,3 +158,40 @@ def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count("*").alias("meetings"), F.count_if("a_won").alias("wins_a"),
                  F.count_if(~F.col("a_won")).alias("wins_b"), F.sum("points_a").alias("points_a"),
                  F.sum(F.col("points") - F.col("points_a")).alias("points_b")))
+
+
+def serve_records(raw: DataFrame) -> DataFrame:
+    """Points won and lost by each server against each returner (player_1 serves to player_2)."""
+    folded = pp.spread_for_fold(pp.keyed_matches(raw), raw.rdd.getNumPartitions()).transform(point_ops.with_score_fold)
+
+    def side(player: int) -> Column:
+        served = F.filter("_pts", lambda p: p["srv"] == player)
+        won = F.size(F.filter(served, lambda p: p["ch"].isin("S", "A")))
+        return F.struct(F.col(f"player_{player}").alias("player_1"), F.col(f"player_{3 - player}").alias("player_2"),
+                        won.alias("won"), (F.size(served) - won).alias("lost"))
+
+    return (folded.select(F.explode(F.array(side(1), side(2))).alias("s")).select("s.*").where("won + lost > 0")
+            .groupBy("player_1", "player_2").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost")))
+
+
+def player_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve and return strength of every player who played a point, corrected for the opponents faced.
+
+    ``serve_rate`` is the chance to win a point on serve against a returner of
+    strength 0, a better start for pricing than one rate for everybody.  A player who
+    never served or never returned has strength 0 there.
+    """
+    records = cut_lineage(serve_records(tables.match_rows(spark, tables_dir)))
+    players = cut_lineage(build_dictionary(records))
+    one, two = (players.select(F.col("player").alias(f"player_{i}"), F.col("code").alias(c)) for i, c in ((1, "server"), (2, "returner")))
+    pairs = cut_lineage(records.join(one, "player_1").join(two, "player_2"))
+    size = players.count()
+    values = fit_strengths(pairs.select("server", "returner", "won", "lost"), size)
+    fitted = spark.createDataFrame(
+        list(zip(range(size), values[1:size + 1].tolist(), values[size + 1:].tolist())), "code long, serve_strength double, return_strength double")
+    sides = F.explode(F.array(F.struct(F.col("server").alias("code"), (F.col("won") + F.col("lost")).alias("served"), F.lit(0).alias("returned")),
+                              F.struct(F.col("returner").alias("code"), F.lit(0).alias("served"), (F.col("won") + F.col("lost")).alias("returned"))))
+    played = pairs.select(sides.alias("s")).groupBy("s.code").agg(F.sum("s.served").alias("served"), F.sum("s.returned").alias("returned"))
+    rate = 1 / (1 + F.exp(-(F.lit(float(values[0])) + F.col("serve_strength"))))
+    return players.join(played, "code").join(fitted, "code").select(
+        "player", "served", "returned", "serve_strength", "return_strength", rate.alias("serve_rate"))
