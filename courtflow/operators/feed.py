@@ -15,19 +15,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
+def first_arrivals(feed: DataFrame, *within: str) -> DataFrame:
     """One row per (match_id, point_index): the earliest arrival wins.
 
     Ties on arrival go to the smaller ``server_wins`` and then to the smaller
     value of every other column, so the choice never depends on file order or
     on how the feed was split into batches.  Implemented as one grouped
     ``min`` over a struct, which aggregates partially before the shuffle.
+
+    ``within`` names columns that follow from the key.  A feed that is already
+    partitioned by match_id and these is not shuffled again.
     """
-    order = ["arrived_at", "server_wins"] + [c for c in feed.columns
-                                               if c not in FEED_KEY + ["arrived_at", "server_wins"]]
+    key = [*FEED_KEY, *within]
+    order = ["arrived_at", "server_wins"] + [c for c in feed.columns if c not in [*key, "arrived_at", "server_wins"]]
     best = F.min(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return (feed.groupBy(*FEED_KEY).agg(best)
-            .select(*FEED_KEY, *[F.col(f"_best.{c}").alias(c) for c in order])
+    return (feed.groupBy(*key).agg(best)
+            .select(*key, *[F.col(f"_best.{c}").alias(c) for c in order])
             .select(*feed.columns))
 
 

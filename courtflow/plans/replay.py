@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import feed as feed_ops
 from courtflow.operators import odds as odds_ops
 from courtflow.operators import sequence
-from courtflow.operators.serve import with_serve_rates
+from courtflow.operators.serve import CHUNK, with_chunk, with_serve_rates
 from courtflow.schemas import ODDS, POINT_FEED
 from courtflow.session import cut_lineage, new_work_dir
 from courtflow.sources import snapshots, tables
@@ -34,55 +34,49 @@ def point_events(feed: DataFrame) -> DataFrame:
     return feed_ops.first_arrivals(feed).select(*[F.col(c).cast(types[c]).alias(c) for c in EVENT_COLUMNS])
 
 
-def price_events(events: DataFrame, lagged: bool = False, scores: DataFrame | None = None) -> DataFrame:
-    """Serve rates, model probability, point/game/set odds for every event.
+def replay_events(feed: DataFrame) -> DataFrame:
+    """The point events of ``point_events``, with the points of a match chunk kept together.
 
-    ``scores`` (match_id, point_index, p_server_wins) replaces the stand-in
-    scorer when given; it is joined on the point key.
+    One shuffle serves all later steps: removing repeated deliveries, the running
+    serve rates and the join of the rates that enter a chunk.  Repeats are rare, so
+    nothing is gained by looking for them before it.
     """
-    if scores is None:
-        scored = odds_ops.with_fixed_scores(events)
-    else:
-        scored = events.join(scores.select("match_id", "point_index", "p_server_wins"),
-                             ["match_id", "point_index"])
-    rated = with_serve_rates(scored, lagged=lagged)
-    priced = (rated.transform(odds_ops.with_point_odds)
-              .transform(odds_ops.with_game_odds)
-              .transform(odds_ops.with_set_odds))
-    return priced
+    types = {f.name: f.dataType for f in POINT_FEED.fields}
+    dealt = with_chunk(feed).repartition("match_id", CHUNK)
+    return feed_ops.first_arrivals(dealt, CHUNK).select(CHUNK, *[F.col(c).cast(types[c]).alias(c) for c in EVENT_COLUMNS])
 
 
-def stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated point events, written once under the work folder and read back.
+def price_events(events: DataFrame, lagged: bool = False) -> DataFrame:
+    """Serve rates, model probability, point/game/set odds for every event.
 
-    Serve rates use the events in several branches (running counts, chunk
-    carries, per-side lookups).  Reading a compact Parquet copy beats
-    repeating the feed scan and its deduplicating shuffle in each branch, and
-    it cuts the lineage a lost executor would otherwise recompute.
+    ``p_server_wins`` is taken from the events where they have it (see
+    ``training.score_events``), and otherwise comes from the stand-in scorer.
     """
-    path = new_work_dir(spark, "point_events")
-    return snapshots.write_and_read(spark, point_events(tables.point_feed(spark, tables_dir)), path)
+    scored = events if "p_server_wins" in events.columns else odds_ops.with_fixed_scores(events)
+    rated = with_serve_rates(scored, lagged=lagged)
+    return (rated.transform(odds_ops.with_point_odds)
+            .transform(odds_ops.with_game_odds)
+            .transform(odds_ops.with_set_odds))
 
 
 def backtest(spark: SparkSession, feed: DataFrame, lagged: bool = False) -> DataFrame:
-    return price_events(point_events(feed), lagged=lagged).select(*ODDS_COLUMNS)
+    return price_events(replay_events(feed), lagged=lagged).select(*ODDS_COLUMNS)
 
 
-def odds_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship replay: the odds history of every point, written as one table keyed by match.
+def write_history(odds: DataFrame, purpose: str) -> DataFrame:
+    """Store an odds history as one table, sorted by match and point inside each file, and read it back."""
+    path = new_work_dir(odds.sparkSession, purpose)
+    return snapshots.write_and_read(odds.sparkSession, odds.select(*ODDS_COLUMNS), path, sort_by=["match_id", "point_index"])
 
-    The history is stored sorted by (match_id, point_index) inside each file
-    and the job continues from the stored copy.
-    """
-    path = new_work_dir(spark, "odds_history")
-    history = price_events(stored_events(spark, tables_dir)).select(*ODDS_COLUMNS)
-    return snapshots.write_and_read(spark, history, f"{path}/history",
-                                    sort_by=["match_id", "point_index"])
+
+def odds_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship replay: the odds history of every point, written as one table keyed by match."""
+    return write_history(backtest(spark, tables.point_feed(spark, tables_dir)), "odds_history")
 
 
 def odds_backtest_lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Honest backtest: prices use serve rates from before each point."""
-    return price_events(stored_events(spark, tables_dir), lagged=True).select(*ODDS_COLUMNS)
+    return backtest(spark, tables.point_feed(spark, tables_dir), lagged=True)
 
 
 def default_replay_match(feed: DataFrame) -> str:
@@ -111,12 +105,12 @@ def match_replay(spark: SparkSession, tables_dir: str, match_id: str | None = No
 
 
 def serve_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = stored_events(spark, tables_dir)
+    ev = replay_events(tables.point_feed(spark, tables_dir))
     return with_serve_rates(ev).select("match_id", "point_index", "p1_serve_rate", "p2_serve_rate")
 
 
 def serve_ema_lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = stored_events(spark, tables_dir)
+    ev = replay_events(tables.point_feed(spark, tables_dir))
     return (with_serve_rates(ev, lagged=True)
             .select("match_id", "point_index", "p1_serve_rate", "p2_serve_rate"))
 
@@ -128,24 +122,24 @@ def point_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def game_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = stored_events(spark, tables_dir)
+    ev = replay_events(tables.point_feed(spark, tables_dir))
     return (price_events(ev).select("match_id", "point_index", "game_server", "h1", "h2"))
 
 
 def set_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = stored_events(spark, tables_dir)
+    ev = replay_events(tables.point_feed(spark, tables_dir))
     return price_events(ev).select("match_id", "point_index", "p1_set_win", "p2_set_win")
 
 
 def match_odds(spark: SparkSession, tables_dir: str, target: int = 2) -> DataFrame:
-    ev = stored_events(spark, tables_dir)
+    ev = replay_events(tables.point_feed(spark, tables_dir))
     return (price_events(ev).transform(lambda d: odds_ops.with_match_odds(d, target))
             .select("match_id", "point_index", "p1_match_win"))
 
 
 def match_odds_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point, set and match chances of both players per point, for charting."""
-    ev = stored_events(spark, tables_dir)
+    ev = replay_events(tables.point_feed(spark, tables_dir))
     priced = price_events(ev).transform(lambda d: odds_ops.with_match_odds(d, 2))
     return priced.select("match_id", "point_index", "p1_win_prob", "p2_win_prob",
                          "p1_set_win", "p2_set_win", "p1_match_win",
@@ -244,6 +238,6 @@ def archive_odds_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     plus an overall row with a null match_id (a rollup).  The prices and the
     outcomes are checkpointed first so the rollup plans on a short lineage.
     """
-    ev = stored_events(spark, tables_dir)
+    ev = cut_lineage(replay_events(tables.point_feed(spark, tables_dir)))
     priced = cut_lineage(price_events(ev).select("match_id", "point_index", "p1_set_win"))
     return odds_quality(priced, cut_lineage(set_outcomes(ev)))

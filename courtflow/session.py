@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 
 # Settings every courtflow job relies on: UTC timestamps, adaptive execution
 # (coalescing small shuffle partitions and splitting skewed join partitions).
+# The JVM never compiles methods over 8,000 bytes, so Spark had better split long
+# expressions than generate such a method for a whole stage.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
