@@ -102,6 +102,49 @@ def global_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame
             .drop("_part", "_id", "_offset"))
 
 
+def ranks_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """1-based position of every row within its key, by a total order of the columns ``order``.
+
+    The table is sorted by key and order in ranges, so a key with very many rows takes
+    several tasks.  A row's rank is its place in its task, plus the rows that the key
+    has in earlier ones, which is one small row for each key and task.
+    """
+    placed = cut_lineage(df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+                         .withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    parts = placed.groupBy(key, "_part").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+    earlier = F.coalesce(F.sum("_rows").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (placed.join(parts.withColumn("_earlier", earlier).drop("_rows"), [key, "_part"])
+            .withColumn(name, F.col("_id") - F.col("_first") + F.col("_earlier") + 1).select(*df.columns, name))
+
+
+def latest_before(left: DataFrame, right: DataFrame, key: str, time: str, ties: list[str], columns: list[str], bucket: str = "1 hour") -> DataFrame:
+    """As-of join: each row of ``left`` with the row of ``right`` that has the latest ``time`` strictly before its own.
+
+    Both have the columns ``key`` and ``time`` (a timestamp).  Of right rows at the
+    same time, the one with the largest ``ties`` counts; its ``columns`` are added as
+    one struct, ``found``, null where nothing came before.
+
+    Rows meet in buckets of time, so that a key with very many rows takes many tasks.
+    Within a bucket a running maximum finds the latest row.  Where the bucket has none
+    yet, the last row of an earlier one is carried on, one small row for each bucket.
+    """
+    slot = F.window(time, bucket)["start"]
+    value = F.struct(time, *ties, *[c for c in columns if c not in (time, *ties)])
+    marked = (left.select(key, slot.alias("_slot"), F.col(time).alias("_time"), F.lit(0).alias("_side"), F.struct(*left.columns).alias("_row"),
+                          F.lit(None).cast(right.select(value.alias("v")).schema["v"].dataType).alias("_value"))
+              .unionByName(right.select(key, slot.alias("_slot"), F.col(time).alias("_time"), F.lit(1).alias("_side"),
+                                        F.lit(None).cast(left.select(F.struct(*left.columns).alias("r")).schema["r"].dataType).alias("_row"),
+                                        value.alias("_value"))))
+    # Left rows come first at equal times, so they only see what is strictly earlier.
+    inside = Window.partitionBy(key, "_slot").orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = marked.withColumn("_found", F.max("_value").over(inside)).where("_side = 0")
+    slots = marked.groupBy(key, "_slot").agg(F.max("_value").alias("_last"))
+    carried = slots.select(key, "_slot", F.max("_last").over(
+        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    return seen.join(carried, [key, "_slot"]).select("_row.*", F.coalesce("_found", "_carried").alias("found"))
+
+
 def top_n_per_key(df: DataFrame, key: str, order_col: str, tiebreak: list[str], n: int,
                   name: str = "_top_rank", chunk_size: int = 4096) -> DataFrame:
     """Rows among the ``n`` largest (order_col, *tiebreak) of each key, with their 1-based rank.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtflow.functions.pricing import game_score, game_win, point_index_of
 from courtflow.operators import feed as feed_ops
 from courtflow.operators import odds as odds_ops
 from courtflow.operators import sequence
@@ -79,6 +80,45 @@ def odds_backtest_lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest(spark, tables.point_feed(spark, tables_dir), lagged=True)
 
 
+def after_point(df: DataFrame) -> DataFrame:
+    """``game_after``: the server's chance to win the current game once the point is played.
+
+    Its winner moves one step on.  A step beyond 40 wins the game, except from 40-40,
+    where it is the other player who drops to 30.
+    """
+    won, own, other = F.col("server_wins") == 1, F.col("_own"), F.col("_other")
+    ahead, behind = F.when(won, own).otherwise(other), F.when(won, other).otherwise(own)
+    level = (own == 3) & (other == 3)
+    over = (ahead == 3) & ~level
+    first, last = F.when(level, 3).otherwise(ahead + 1), F.when(level, 2).otherwise(behind)
+    points = {name: F.when(F.col("server") == side, F.col(f"points_p{side}")).otherwise(F.col(f"points_p{3 - side}"))
+              for name, side in (("_own", 1), ("_other", 2))}
+    rows = df.withColumns({name: point_index_of(value) for name, value in points.items()})
+    rows = rows.withColumns({"_over": over, "_score": game_score(F.when(won, first).otherwise(last), F.when(won, last).otherwise(first))})
+    return rows.withColumn("game_after", F.when(F.col("_over"), won.cast("double")).otherwise(
+        game_win(F.col("p_server_wins"), F.col("_score")))).drop("_own", "_other", "_over", "_score")
+
+
+def odds_swing_points(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Points of each match ranked by how far their outcome moved player 1's chance to win the set.
+
+    ``before`` is the price that knows nothing of the point, ``after`` the same price
+    with the game taken on by it.  The largest swing has rank 1; swings are compared
+    to nine decimals, and equal ones go by point_index.  With ``k``, only the ranks up
+    to k are kept.  Points without a set price are left out.
+    """
+    priced = price_events(replay_events(tables.point_feed(spark, tables_dir)), lagged=True)
+    # Stored before the price is used again: the planner would repeat its whole expression in the filter and the next price.
+    before = cut_lineage(priced.withColumnRenamed("p1_set_win", "before").drop("p2_set_win")).where("before is not null")
+    after = odds_ops.with_set_odds(after_point(before).withColumn("game_server", F.col("game_after")))
+    swings = cut_lineage(after.select("match_id", "point_index", "before", F.col("p1_set_win").alias("after"),
+                                      (F.col("p1_set_win") - F.col("before")).alias("swing"))
+                         .withColumn("_size", -F.round(F.abs("swing"), 9)))
+    ranked = sequence.ranks_within(swings, "match_id", ["_size", "point_index"], "rank")
+    return (ranked if k is None else ranked.where(F.col("rank") <= k)).select(
+        "match_id", "point_index", F.col("rank").cast("int").alias("rank"), "before", "after", "swing")
+
+
 def default_replay_match(feed: DataFrame) -> str:
     """The match with most distinct points (ties: smallest match_id)."""
     counts = (feed.select("match_id", "point_index").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtflow.operators import encoding, evaluation, splits
 from courtflow.operators import feed as feed_ops
-from courtflow.operators.sequence import (broadcast_if_small, global_positions, row_ordinals,
+from courtflow.operators.sequence import (broadcast_if_small, global_positions, latest_before, row_ordinals,
                                           top_n_per_key, trailing_mean)
 from courtflow.plans.replay import default_replay_match, point_events, select_match
 from courtflow.session import new_work_dir
@@ -127,9 +127,8 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exactly-once events: one row per point key, the first arrival kept."""
-    cols = ["match_id", "point_index", "server", "server_wins", *SCORE_FIELDS, "arrived_at"]
-    return feed_ops.first_arrivals(_feed(spark, tables_dir)).select(*cols)
+    """Exactly-once events: one row per point key with all its columns, the first arrival kept."""
+    return feed_ops.first_arrivals(_feed(spark, tables_dir))
 
 
 def point_table_io(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,6 +307,21 @@ def odds_calibration_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.calibration_table(joined, []).select("bin", "n", "mean_pred", "mean_actual", "gap")
 
 
+def price_at_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The set price on show when each point came in, and its age in seconds.
+
+    Any update of the match counts that was published before the point arrived, also
+    that of a later point.  The price is null where the match had no update by then.
+    """
+    events = feed_ops.first_arrivals(_feed(spark, tables_dir)).select("match_id", "point_index", "arrived_at", F.col("arrived_at").alias("at"))
+    updates = tables.odds_log(spark, tables_dir).select(
+        "match_id", F.col("published_at").alias("at"), F.col("point_index").alias("priced_index"), "p1_set_win")
+    found = latest_before(events, updates, "match_id", "at", ["priced_index", "p1_set_win"], [])
+    age = (F.unix_micros("arrived_at") - F.unix_micros("found.at")) / F.lit(1e6)
+    return found.select("match_id", "point_index", "arrived_at", "found.priced_index", F.col("found.at").alias("published_at"),
+                        "found.p1_set_win", age.alias("age_s"))
+
+
 def latency_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     odds = tables.odds_log(spark, tables_dir)
     run_log = broadcast_if_small(tables.run_log(spark, tables_dir))
