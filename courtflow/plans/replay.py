@@ -91,9 +91,9 @@ def after_point(df: DataFrame) -> DataFrame:
     level = (own == 3) & (other == 3)
     over = (ahead == 3) & ~level
     first, last = F.when(level, 3).otherwise(ahead + 1), F.when(level, 2).otherwise(behind)
-    points = {name: F.when(F.col("server") == side, F.col(f"points_p{side}")).otherwise(F.col(f"points_p{3 - side}"))
-              for name, side in (("_own", 1), ("_other", 2))}
-    rows = df.withColumns({name: point_index_of(value) for name, value in points.items()})
+    one, two = (point_index_of(F.col(c)) for c in ("points_p1", "points_p2"))
+    first_serves = F.col("server") == 1
+    rows = df.withColumns({"_own": F.when(first_serves, one).otherwise(two), "_other": F.when(first_serves, two).otherwise(one)})
     rows = rows.withColumns({"_over": over, "_score": game_score(F.when(won, first).otherwise(last), F.when(won, last).otherwise(first))})
     return rows.withColumn("game_after", F.when(F.col("_over"), won.cast("double")).otherwise(
         game_win(F.col("p_server_wins"), F.col("_score")))).drop("_own", "_other", "_over", "_score")
