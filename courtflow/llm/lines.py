@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from courtflow.session import cut_lineage, new_work_dir
 
 BLANK = r"[\x20\x09-\x0D]+"
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 PERCENT = 80
 
 
