@@ -14,16 +14,13 @@ settles nearly all variants.  Only the others are compared with every set left.
 
 from __future__ import annotations
 
-import gc
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.session import cut_lineage, new_work_dir
 
 BLANK = r"[\x20\x09-\x0D]+"
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 PERCENT = 80
 
 
@@ -32,20 +29,30 @@ def words(text: Column) -> Column:
 
 
 def common_words(docs: DataFrame) -> Column:
-    """For each of ``BUCKETS`` hash values of a word, how common it is in the whole corpus (log2 of the count)."""
+    """For each of ``BUCKETS`` hash values of a word, how common it is in the whole corpus (log2 of the count).
+
+    The table is a scalar subquery, so that query plans refer to it and don't contain it.
+    """
     counted = (docs.select(F.explode(words(F.col("text"))).alias("word"))
-               .groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count().collect())
-    levels = {row["bucket"]: row["count"].bit_length() for row in counted}
-    return F.split(F.lit(",".join(str(levels.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<long>")
+               .groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("id")).count())
+    level = F.coalesce(F.ceil(F.log2(F.col("count") + 1)), F.lit(0)).cast("byte")
+    table = (docs.sparkSession.range(BUCKETS).join(counted, "id", "left")
+             .agg(F.sort_array(F.collect_list(F.struct("id", level.alias("level")))).alias("found")))
+    return cut_lineage(table.select("found.level")).scalar()
 
 
-def word_set(line: Column, levels: Column) -> Column:
-    """Distinct words of a line as longs in order of rarity: commonness first, then 56 bits of hash."""
+def word_set(lines: DataFrame, levels: Column) -> DataFrame:
+    """Replace ``line`` by ``codes``: its distinct words as longs in order of rarity, commonness first, then 56 bits of hash."""
     def code(key: Column) -> Column:
-        return F.get(levels, F.pmod(key, F.lit(BUCKETS)).cast("int")) * (1 << 56) + F.shiftrightunsigned(key, 8)
+        level = F.get("levels", F.pmod(key, F.lit(BUCKETS)).cast("int")).cast("long")
+        return level * (1 << 56) + F.shiftrightunsigned(key, 8)
 
-    keys = F.array_distinct(F.transform(words(line), lambda word: F.xxhash64(word)))
-    return F.sort_array(F.array_distinct(F.transform(keys, code)))
+    others = [c for c in lines.columns if c != "line"]
+    keys = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
+    # A lambda function can't hold a subquery itself, so a column hands it in.
+    # As it is used once, the optimiser puts it in place and no row carries it.
+    return (lines.withColumn("levels", levels)
+            .select(*others, F.sort_array(F.array_distinct(F.transform(keys, code))).alias("codes")))
 
 
 def prefix_size(size: Column, percent: int) -> Column:
@@ -93,32 +100,27 @@ def among(ids: DataFrame, *names: str) -> Column:
     bit = F.pmod(F.xxhash64(*names), F.lit(1 << 20))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
     place = F.shiftright(bit, 6).cast("int")
-    filled = {r["place"]: r["bits"] for r in ids.groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits")).collect()}
-    table = F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(1 << 14))), ",").cast("array<long>")
-    return F.get(table, place).bitwiseAND(mask) != 0
+    filled = ids.groupBy(place.cast("long").alias("id")).agg(F.bit_or(mask).alias("bits"))
+    table = (ids.sparkSession.range(1 << 14).join(filled, "id", "left")
+             .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("found")))
+    return F.get(cut_lineage(table.select("found.bits")).scalar(), place).bitwiseAND(mask) != 0
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Delete shuffle files of steps that are over.
-
-    Spark deletes them when the JVM finds their plans unused, which on a large
-    heap may take longer than all steps together.  The first collection frees
-    the plans, and the second what they held.
-    """
-    for _ in range(2):
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(0.5)
+def distinct_sets(lines: DataFrame) -> DataFrame:
+    """One row for each set: where it comes first and how many lines have it."""
+    found = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at", "size", "sketch", "prefix")).alias("one"),
+                                      F.count("*").alias("times"))
+    return cut_lineage(found.select("same", "one.size", "one.sketch", "one.prefix",
+                                    F.struct("one.doc_id", "one.at").alias("first"), "times"))
 
 
-def possible_sets(lines: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """Each set that passes the filters with some other one, and where it comes first."""
-    rows = filed(lines).repartition("word").distinct()
+def possible_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that pass the filters with some other one."""
+    rows = filed(sets).repartition("word")
     a, b = rows.alias("a"), rows.alias("b")
     possible = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.same") != F.col("b.same"))
                       & may_match(side("a"), side("b"), percent), "left_semi").select("same").distinct()
-    return cut_lineage(lines.join(firsts.join(possible, "same"), "same").where(F.struct("doc_id", "at") == F.col("first"))
-                       .select("same", "size", "sketch", "prefix", "first").dropDuplicates(["same"]))
+    return cut_lineage(sets.join(possible, "same").drop("times"))
 
 
 def wide_sketch(codes: Column) -> Column:
@@ -138,7 +140,7 @@ def fetch_words(docs: DataFrame, sets: DataFrame, levels: Column) -> DataFrame:
     places = sets.select("first.doc_id", "first.at", F.col("same").alias("wanted"))
     return cut_lineage(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
                        .where(among(places, "doc_id", "at")).join(places, ["doc_id", "at"])
-                       .select("wanted", word_set(F.col("line"), levels).alias("codes"))
+                       .select("wanted", "line").transform(word_set, levels)
                        .where(F.xxhash64("codes") == F.col("wanted")).dropDuplicates(["wanted"]))
 
 
@@ -163,7 +165,6 @@ def later_sets(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     settled = similar(rows.alias("a").join(heads, "word").where(earlier).groupBy("a.same")
                       .agg(F.min(F.struct("b.first", "b.same")).alias("b")).select("same", F.col("b.same").alias("other")),
                       known, percent)
-    free_shuffles(sets.sparkSession)
     a, b = rows.join(settled, "same", "left_anti").alias("a"), rows.alias("b")
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier).select("a.same", F.col("b.same").alias("other"))
     return settled.union(similar(pairs.distinct(), known, percent))
@@ -175,23 +176,18 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     levels = common_words(docs)
     path = new_work_dir(spark, "lines")
     (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-     .select("doc_id", "at", word_set(F.col("line"), levels).alias("codes"))
+     .transform(word_set, levels)
      .select("doc_id", "at", *described(percent)).write.parquet(path))
     lines = spark.read.parquet(path).where(F.col("size") > 0)
-    firsts = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times"))
-    sets = possible_sets(lines, firsts, percent)
-    free_shuffles(spark)
-    known = fetch_words(docs, sets, levels)
-    free_shuffles(spark)
-    later = later_sets(sets, known, percent)
-    free_shuffles(spark)
-    verdict = firsts.join(later.withColumn("later", F.lit(True)), "same", "left").where("times > 1 or later")
+    every = distinct_sets(lines)
+    sets = possible_sets(every, percent)
+    later = later_sets(sets, fetch_words(docs, sets, levels), percent)
+    verdict = every.select("same", "first", "times").join(later.withColumn("later", F.lit(True)), "same", "left").where("times > 1 or later")
     removed = cut_lineage(lines.select("same", "doc_id", "at").join(verdict, "same")
                           .where(F.col("later") | (F.struct("doc_id", "at") != F.col("first")))
                           .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    free_shuffles(spark)
     return removed
 
 
