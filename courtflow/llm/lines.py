@@ -14,6 +14,9 @@ settles nearly all variants.  Only the others are compared with every set left.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +51,7 @@ def word_set(lines: DataFrame, levels: Column) -> DataFrame:
         return level * (1 << 56) + F.shiftrightunsigned(key, 8)
 
     others = [c for c in lines.columns if c != "line"]
-    keys = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
+    keys = F.transform(words(F.col("line")), lambda word: F.xxhash64(word))
     # A lambda function can't hold a subquery itself, so a column hands it in.
     # As it is used once, the optimiser puts it in place and no row carries it.
     return (lines.withColumn("levels", levels)
@@ -106,6 +109,18 @@ def among(ids: DataFrame, *names: str) -> Column:
     return F.get(cut_lineage(table.select("found.bits")).scalar(), place).bitwiseAND(mask) != 0
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when it ends: every step here stores its result and runs once."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def distinct_sets(lines: DataFrame) -> DataFrame:
     """One row for each set: where it comes first and how many lines have it."""
     found = lines.groupBy("same").agg(F.min(F.struct("doc_id", "at", "size", "sketch", "prefix")).alias("one"),
@@ -173,19 +188,20 @@ def later_sets(sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, removed): positions of the lines that match an earlier one, for documents that have any."""
     spark = docs.sparkSession
-    levels = common_words(docs)
     path = new_work_dir(spark, "lines")
-    (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-     .transform(word_set, levels)
-     .select("doc_id", "at", *described(percent)).write.parquet(path))
-    lines = spark.read.parquet(path).where(F.col("size") > 0)
-    every = distinct_sets(lines)
-    sets = possible_sets(every, percent)
-    later = later_sets(sets, fetch_words(docs, sets, levels), percent)
-    verdict = every.select("same", "first", "times").join(later.withColumn("later", F.lit(True)), "same", "left").where("times > 1 or later")
-    removed = cut_lineage(lines.select("same", "doc_id", "at").join(verdict, "same")
-                          .where(F.col("later") | (F.struct("doc_id", "at") != F.col("first")))
-                          .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
+    with short_lived_shuffles(spark):
+        levels = common_words(docs)
+        (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+         .transform(word_set, levels)
+         .select("doc_id", "at", *described(percent)).write.parquet(path))
+        lines = spark.read.parquet(path).where(F.col("size") > 0)
+        every = distinct_sets(lines)
+        sets = possible_sets(every, percent)
+        later = later_sets(sets, fetch_words(docs, sets, levels), percent)
+        verdict = every.select("same", "first", "times").join(later.withColumn("later", F.lit(True)), "same", "left").where("times > 1 or later")
+        removed = cut_lineage(lines.select("same", "doc_id", "at").join(verdict, "same")
+                              .where(F.col("later") | (F.struct("doc_id", "at") != F.col("first")))
+                              .groupBy("doc_id").agg(F.collect_set("at").alias("removed")))
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
     return removed
