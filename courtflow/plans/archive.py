@@ -195,3 +195,23 @@ def player_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     rate = 1 / (1 + F.exp(-(F.lit(float(values[0])) + F.col("serve_strength"))))
     return players.join(played, "code").join(fitted, "code").select(
         "player", "served", "returned", "serve_strength", "return_strength", rate.alias("serve_rate"))
+
+
+def game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per game that has points: who served and won it, the set's games with it, breaks and set ends.
+
+    A last game that the sequence breaks off counts as won by the winner of its last
+    point.  Games without a point have no row, but the score after them counts them.
+    """
+    games = (_points(spark, tables_dir).groupBy("match_id", "occurrence", "set_num", "game_num")
+             .agg(F.min("point_no").alias("first_point"), F.count("*").alias("points"),
+                  F.min_by("serving_player", "point_no").alias("server"), F.max_by("point_winner", "point_no").alias("winner"),
+                  F.min("games_p1").alias("before_p1"), F.min("games_p2").alias("before_p2"),
+                  (F.max("in_tiebreak") == 1).alias("is_tiebreak")))
+    one, two = (F.col(f"before_p{i}") + (F.col("winner") == i).cast("int") for i in (1, 2))
+    scored = games.withColumns({"games_p1": one, "games_p2": two})
+    most, lead = F.greatest("games_p1", "games_p2"), F.abs(F.col("games_p1") - F.col("games_p2"))
+    return scored.select(
+        "match_id", "occurrence", "set_num", "game_num", "first_point", "points", "server", "winner", "games_p1", "games_p2",
+        "is_tiebreak", (~F.col("is_tiebreak") & (F.col("winner") != F.col("server"))).alias("is_break"),
+        (((most >= 6) & (lead >= 2)) | (F.col("games_p1") == 7) | (F.col("games_p2") == 7)).alias("ends_set"))
