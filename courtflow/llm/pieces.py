@@ -7,8 +7,8 @@ rebuilt: the normaliser, the marker for spaces, the pieces with their scores
 No piece reaches from inside a word over the next marker, so a text can be
 encoded word by word.  Each batch encodes its distinct words in one
 multithreaded call.  Every distinct word is also encoded by the sentencepiece
-library.  Where the two differ, sentencepiece's pieces are taken, and the text
-is marked.
+library.  A word on which the two differ gets sentencepiece's pieces, and its
+texts are marked.
 """
 
 from __future__ import annotations
@@ -134,9 +134,14 @@ class Codec:
         if start and MARKER in words:  # a single space can't be told from an empty text there
             right[words.index(MARKER)] = [self.check.piece_to_id(MARKER)]
         own = [code.ids for code in self.backend.encode_batch_fast(words, add_special_tokens=False)]
-        self.differs = np.append(self.differs, np.zeros(len(words), bool) if own == right else [a != b for a, b in zip(own, right)])
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(right), np.int32))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in right]))
+        differs = np.zeros(len(words), bool)
+        if own != right:
+            differs[:] = [a != b for a, b in zip(own, right)]
+            for i in np.flatnonzero(differs):
+                own[i] = right[i]
+        self.differs = np.append(self.differs, differs)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(own), np.int32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in own]))
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,6 +190,22 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         encode, "doc_id long, pieces array<int>, parity boolean, round_trip boolean")
 
 
+def decode_texts(coded: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, text) of every row of (doc_id, pieces): the normalised text that the pieces stand for.
+
+    Null pieces give a null text, and an empty list an empty one.  A null or an id
+    outside the model within a list is an error.
+    """
+    def decode(batches):
+        codec = Codec(model)
+        for batch in batches:
+            pieces = batch.column("pieces").to_pylist()
+            texts = [None if ids is None else codec.decode(np.array(ids, np.int32)) for ids in pieces]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return coded.select(F.col("doc_id").cast("long"), F.col("pieces").cast("array<int>")).mapInArrow(decode, "doc_id long, text string")
+
+
 def read_model(path: str | None = None) -> bytes:
     """Bytes of a model file; by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
