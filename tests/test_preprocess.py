@@ -89,3 +89,23 @@ def test_clean_drops_rows_without_sequence_player_or_winner(spark):
     assert got.player_1.tolist() == ["Ann", "Cé"]
     assert got.match_id.tolist()[0] == "10_Ann_Bea"
     assert got.match_id.tolist()[1].endswith("_Cé_Dó-Ré")
+
+
+def plan_of(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_point_events_rebuild_each_score_once_and_join_no_points(spark, tables_dir):
+    plan = plan_of(preprocess.point_events(spark, tables_dir))
+    explode = next(i for i, line in enumerate(plan) if "posexplode" in line)
+    assert not any("Join" in line or "Exchange" in line for line in plan[:explode])
+    assert not any("Filter" in line and "aggregate(" in line for line in plan)
+    assert sum("aggregate(" in line for line in plan) <= 2  # the games, then the points within them
+
+
+def test_point_count_ignores_other_characters(spark):
+    # The sequence is made up for the test.
+    rows = spark.createDataFrame([("xS\nR;é/A D./s;",)], "pbp_sequence string")
+    row = rows.select(preprocess.point_ops.point_count(rows.pbp_sequence).alias("n"), "pbp_sequence").transform(
+        preprocess.point_ops.with_score_fold).first()
+    assert row.n == len(row._pts) == len(brute.parse_sequence(row.pbp_sequence)[0]) == 4
