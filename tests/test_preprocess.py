@@ -103,6 +103,11 @@ def test_point_events_rebuild_each_score_once_and_join_no_points(spark, tables_d
     assert sum("aggregate(" in line for line in plan) <= 2  # the games, then the points within them
 
 
+def test_verified_points_rebuild_no_match_for_its_status_again(spark, tables_dir, tmp_path):
+    points = preprocess.verify_matches(tables.match_rows(spark, tables_dir), str(tmp_path / "quarantine"))
+    assert not any("count_mismatch" in line for line in plan_of(points))
+
+
 def test_point_count_ignores_other_characters(spark):
     # The sequence is made up for the test.
     rows = spark.createDataFrame([("xS\nR;é/A D./s;",)], "pbp_sequence string")
