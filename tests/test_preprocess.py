@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from courtflow.plans import preprocess
+from courtflow.schemas import POINT_TABLE
+from courtflow.session import new_work_dir
 from courtflow.sources import tables
 
 STATE = ["set_num", "game_num", "sets_p1", "sets_p2", "games_p1", "games_p2", "raw_points_p1",
@@ -114,3 +117,19 @@ def test_point_count_ignores_other_characters(spark):
     row = rows.select(preprocess.point_ops.point_count(rows.pbp_sequence).alias("n"), "pbp_sequence").transform(
         preprocess.point_ops.with_score_fold).first()
     assert row.n == len(row._pts) == len(brute.parse_sequence(row.pbp_sequence)[0]) == 4
+
+
+def test_stored_points_are_not_broadcast(spark, capsys):
+    folder = new_work_dir(spark, "points")
+    rows = [("a", occurrence, no) for occurrence in (1, 2) for no in range(3)]
+    rest = [c for c in preprocess.POINT_COLUMNS if c not in ("match_id", "occurrence", "point_no")]
+    types = {f.name: f.dataType for f in POINT_TABLE.fields}
+    (spark.createDataFrame(rows, "match_id string, occurrence int, point_no int")
+     .select("*", *[F.lit("1").cast(types[c]).alias(c) for c in rest]).write.parquet(f"{folder}/points"))
+    spark.createDataFrame([("a", 1, 3), ("a", 2, 3)], "match_id string, occurrence int, n_points int").write.parquet(f"{folder}/matches")
+    events = preprocess.event_rows(spark.read.parquet(f"{folder}/points"), spark.read.parquet(f"{folder}/matches"))
+    assert sorted(r.point_index for r in events.collect()) == [0, 1, 2, 3, 4, 5]
+    capsys.readouterr()
+    events.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]  # the last step, where the points come in
