@@ -30,6 +30,7 @@ MARKER = "\u2581"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 4096
 ROWS = 1024
 
 
@@ -150,8 +151,9 @@ class Codec:
         distinct = set().union(*split)
         if len(self.number) > REMEMBERED_WORDS:
             self.forget()
-        if new := [w for w in distinct if w not in self.number]:
-            self.learn(new)
+        new = [w for w in distinct if w not in self.number]
+        for start in range(0, len(new), WORDS_AT_ONCE):  # the backend's result for a word takes far more memory than its ids
+            self.learn(new[start:start + WORDS_AT_ONCE])
         at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64)
         sizes = self.ends[at + 1] - self.ends[at]
         done = np.concatenate(([0], np.cumsum(sizes)))
