@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer, models, normalizers
 MARKER = "\u2581"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 WORDS_AT_ONCE = 4096
 ROWS = 1024
 
@@ -167,6 +168,12 @@ class Codec:
         return text[1:] if self.model.dummy_prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> Codec:
+    """One codec for all tasks of a Python worker: a new one for each task would leave memory behind."""
+    return Codec(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Add pieces (ids), parity and round_trip to every row of (doc_id, text).
 
@@ -175,7 +182,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     counts as empty and has no pieces.  Whole texts are encoded, however long.
     """
     def encode(batches):
-        codec = Codec(model)
+        codec = shared_codec(model)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
@@ -199,7 +206,7 @@ def decode_texts(coded: DataFrame, model: bytes) -> DataFrame:
     outside the model within a list is an error.
     """
     def decode(batches):
-        codec = Codec(model)
+        codec = shared_codec(model)
         for batch in batches:
             pieces = batch.column("pieces").to_pylist()
             texts = [None if ids is None else codec.decode(np.array(ids, np.int32)) for ids in pieces]
